@@ -44,7 +44,7 @@ def _month_map(length: int | None) -> Column:
 
 def _iso(y: Column, m: Column, d: Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def _grp(c: Column, pattern: str, i: int) -> Column:
