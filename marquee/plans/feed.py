@@ -400,3 +400,25 @@ TITLE_EDIT_SESSIONS_SQL = (
     "g AS (SELECT *, sum(st) OVER (PARTITION BY show_id ORDER BY changed_at, change_id ROWS UNBOUNDED PRECEDING) AS sid FROM f) "
     "SELECT show_id, min(changed_at) AS session_start, max(changed_at) AS session_end, CAST(count(*) AS BIGINT) AS changes FROM g GROUP BY show_id, sid"
 )
+
+
+def stream_source(path: str) -> str:
+    """A file-stream source path for ``path``: folders are used as they are;
+    a single file becomes a one-file glob, since file streams list folders."""
+    if path.endswith("/") or not os.path.splitext(path)[1]:
+        return path
+    if os.path.isdir(path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def run_title_changes_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the upsert stream over the feed file and return the current
+    catalog table it maintains (a rerun processes nothing new)."""
+    from marquee.streaming.catalog_upserts import current_catalog, run_upsert_stream
+    from marquee.sources.tables import table_path
+
+    base = job_dir(spark, "title_changes_upsert_stream", tables_dir)
+    source = stream_source(table_path(tables_dir, "title_updates"))
+    run_upsert_stream(spark, source, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
+    return current_catalog(spark, os.path.join(base, "table"))
