@@ -205,3 +205,15 @@ def run_collaboration_components(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_collaboration_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.collaboration_pagerank(load_clean(spark, tables_dir))
+
+
+def run_title_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marquee.plans.duplicates import title_duplicate_groups
+
+    return title_duplicate_groups(load_clean(spark, tables_dir))
+
+
+def run_near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from marquee.plans.duplicates import near_duplicate_descriptions
+
+    return near_duplicate_descriptions(load_clean(spark, tables_dir))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import first_int
 from marquee.operators.relational import group_mode, impute_group_mode
 from marquee.plans.populations import clean_catalog, valid_titles, with_added_dates
+from marquee.plans.sql_common import CLEAN_TITLES_SQL, FIRST_INT, VALID_TITLES_SQL, parse_date_sql
 from marquee.sources.csv_io import csv_scan, csv_sink
 from marquee.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA, read_titles, table_path
 from marquee.sources.workspace import job_dir
@@ -106,3 +107,19 @@ def run_search_index_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = search_documents(curated_catalog(clean_catalog(read_titles(spark, tables_dir))))
     write_bulk_file(docs, os.path.join(base, "bulk"), "titles")
     return docs
+
+
+# --- DuckDB reference SQL over the registered view ``titles``.
+
+# The export reads back exactly the cleaned catalog.
+CATALOG_CSV_EXPORT_SQL = CLEAN_TITLES_SQL
+
+CATALOG_WAREHOUSE_LOAD_SQL = (
+    f"WITH v AS (SELECT *, {parse_date_sql('date_added')} AS added_date FROM ({VALID_TITLES_SQL})), "
+    "c AS (SELECT type, duration, count(*) AS n FROM v WHERE duration IS NOT NULL GROUP BY ALL), "
+    "m AS (SELECT type, duration AS mode_duration FROM (SELECT *, row_number() OVER (PARTITION BY type ORDER BY n DESC, duration) AS rk FROM c) WHERE rk = 1), "
+    "f AS (SELECT v.*, coalesce(v.duration, m.mode_duration) AS duration_filled FROM v LEFT JOIN m ON v.type = m.type) "
+    "SELECT show_id, type, title, director, \"cast\", country, date_added, release_year, rating, duration, listed_in, description, "
+    "added_date, CAST(year(added_date) AS INTEGER) AS year_added, duration_filled, "
+    f"{FIRST_INT.format(x='duration_filled')} AS duration_num FROM f"
+)

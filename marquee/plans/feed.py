@@ -422,3 +422,21 @@ def run_title_changes_upsert_stream(spark: SparkSession, tables_dir: str) -> Dat
     source = stream_source(table_path(tables_dir, "title_updates"))
     run_upsert_stream(spark, source, os.path.join(base, "table"), os.path.join(base, "checkpoint"))
     return current_catalog(spark, os.path.join(base, "table"))
+
+# The stream's final table equals the batch merge restricted to titles the
+# feed decides with an upsert.
+TITLE_CHANGES_UPSERT_STREAM_SQL = (
+    f"WITH v AS ({VALID_UPDATES_SQL}), "
+    "d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY changed_at DESC, change_id DESC) AS rk FROM v) WHERE rk = 1) "
+    f"SELECT {_COLS}, change_id AS last_change_id, changed_at AS last_changed_at FROM d WHERE op_norm = 'upsert'"
+)
+
+
+def _current_catalog_genre_sql() -> str:
+    from marquee.plans.genres import YEARLY_GENRE_PREVALENCE_SQL
+
+    merged = f"(SELECT {_COLS} FROM ({CATALOG_CHANGE_MERGE_SQL}))"
+    return YEARLY_GENRE_PREVALENCE_SQL.replace("FROM titles", f"FROM {merged}")
+
+
+CURRENT_CATALOG_GENRE_PREVALENCE_SQL = _current_catalog_genre_sql()

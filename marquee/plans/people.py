@@ -16,6 +16,7 @@ from marquee.functions.text import name_tokens
 from marquee.operators.graph import connected_components, pagerank
 from marquee.operators.multivalue import unordered_pairs
 from marquee.plans.populations import MOVIE, TV_SHOW, valid_titles, with_added_dates
+from marquee.plans.sql_common import VALID_TITLES_SQL as _VALID, parse_date_sql as _parse
 
 
 def _person_titles(rows: DataFrame, field: str, out: str, extra_aggs=()) -> DataFrame:
@@ -96,3 +97,31 @@ def collaboration_pagerank(clean: DataFrame, tol: float = 1e-7, max_iter: int =
     nodes = credits.select(F.explode("people").alias("id")).distinct()
     ranks = pagerank(nodes, pairs, damping=0.85, tol=tol, max_iter=max_iter)
     return ranks.select(F.col("id").alias("person"), "rank")
+
+
+# --- DuckDB reference SQL over the registered view ``titles``.
+
+_ASCII_WS_CHARS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _names_sql(field: str) -> str:
+    return (
+        f"list_distinct(list_filter(list_transform(string_split(\"{field}\", ','), x -> trim(x, {_ASCII_WS_CHARS})), x -> x <> ''))"
+    )
+
+
+DIRECTOR_ACTIVITY_SQL = (
+    f"WITH v AS (SELECT *, {_parse('date_added')} AS d FROM ({_VALID})), "
+    f"e AS (SELECT unnest({_names_sql('director')}) AS director, show_id, type, CAST(year(d) AS INTEGER) AS y FROM v WHERE director IS NOT NULL) "
+    "SELECT director, CAST(count(DISTINCT show_id) AS BIGINT) AS titles, "
+    "CAST(count(DISTINCT CASE WHEN type = 'Movie' THEN show_id END) AS BIGINT) AS movies, "
+    "CAST(count(DISTINCT CASE WHEN type = 'TV Show' THEN show_id END) AS BIGINT) AS tv_shows, "
+    "min(y) AS first_year_added, max(y) AS last_year_added FROM e GROUP BY director"
+)
+
+CAST_APPEARANCES_SQL = (
+    f"WITH e AS (SELECT unnest({_names_sql('cast')}) AS person, show_id, type FROM ({_VALID}) WHERE \"cast\" IS NOT NULL) "
+    "SELECT person, CAST(count(DISTINCT show_id) AS BIGINT) AS titles, "
+    "CAST(count(DISTINCT CASE WHEN type = 'Movie' THEN show_id END) AS BIGINT) AS movies, "
+    "CAST(count(DISTINCT CASE WHEN type = 'TV Show' THEN show_id END) AS BIGINT) AS tv_shows FROM e GROUP BY person"
+)
