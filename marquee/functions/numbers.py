@@ -26,6 +26,11 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(1e6)
 
 
+def hours_between(later: Column, earlier: Column) -> Column:
+    """Difference of two timestamps in hours, with fractions."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3.6e9)
+
+
 def utc_hour_start(ts: Column) -> Column:
     """Start of the whole UTC hour holding ``ts``, independent of the session
     time zone."""

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import seconds_between, utc_day, utc_hour_start
+from marquee.functions.numbers import hours_between, seconds_between, utc_day, utc_hour_start
 from marquee.functions.text import blank_to_null
 from marquee.operators.changes import drop_redelivered, latest_per_key
 from marquee.operators.relational import top_k
@@ -161,7 +161,7 @@ def late_changes(updates: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame
     """Messages (one per change_id, any op) that arrived more than
     ``hours`` after they were made, with the delay in hours."""
     d = drop_redelivered(updates, "change_id").where(F.col("changed_at").isNotNull())
-    delay = seconds_between(F.col("received_at"), F.col("changed_at")) / F.lit(3600.0)
+    delay = hours_between(F.col("received_at"), F.col("changed_at"))
     return d.where(delay > F.lit(float(hours))).select(
         "change_id",
         blank_to_null("show_id").alias("show_id"),

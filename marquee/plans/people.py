@@ -106,7 +106,7 @@ _ASCII_WS_CHARS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 def _names_sql(field: str) -> str:
     return (
-        f"list_distinct(list_filter(list_transform(string_split(\"{field}\", ','), x -> trim(x, {_ASCII_WS_CHARS})), x -> x <> ''))"
+        f"list_distinct(list_filter(list_transform(string_split(\"{field}\", ','), lambda x: trim(x, {_ASCII_WS_CHARS})), lambda x: x <> ''))"
     )
 
 

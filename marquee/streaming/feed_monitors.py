@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import seconds_between, utc_hour_start
+from marquee.functions.numbers import hours_between, utc_hour_start
 from marquee.functions.text import blank_to_null
 from marquee.plans.feed import DELETE, LATE_AFTER_HOURS, UPSERT, annotate
 from marquee.sources.tables import UPDATES_SCHEMA
@@ -31,7 +31,7 @@ def late_changes_stream(updates_stream: DataFrame, hours: int = LATE_AFTER_HOURS
     """Stateless filter after de-duplication: messages that arrived more
     than ``hours`` after they were made."""
     d = deduplicated(updates_stream).where(F.col("changed_at").isNotNull())
-    delay = seconds_between(F.col("received_at"), F.col("changed_at")) / F.lit(3600.0)
+    delay = hours_between(F.col("received_at"), F.col("changed_at"))
     return d.where(delay > F.lit(float(hours))).select(
         "change_id", blank_to_null("show_id").alias("show_id"), "changed_at", "received_at", delay.alias("delay_hours")
     )
