@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Marker the reader treats as NULL.  Unquoted empty fields parse to it (and
+# so to NULL), while a quoted empty field parses to the empty string; a
+# NUL character never appears as a whole catalog value.
+READ_NULL_MARKER = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -20,6 +25,8 @@ READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": READ_NULL_MARKER,
+    "emptyValue": "",
 }
 WRITE_OPTIONS = {
     "header": "true",
