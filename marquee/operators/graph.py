@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from marquee.sources.workspace import shared_dir
 
@@ -76,7 +75,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-7,
     max_iter: int = 200,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank of an undirected graph by power iteration.
 
@@ -96,18 +94,17 @@ def pagerank(
     n = base.count()
     if n == 0:
         return base.select("id", F.lit(None).cast("double").alias("rank"))
-    cached = base.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
-    state = cached
-    for i in range(1, max_iter + 1):
+    # The state is checkpointed every iteration: each step refers to the
+    # previous state twice (ranks and dangling mass), so without a cut the
+    # plan would double per iteration.
+    state = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    for _ in range(max_iter):
         dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         share = state.where(F.col("deg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("s"))
         contrib = adj.join(share, "src").groupBy("dst").agg(F.sum("s").alias("c")).withColumnRenamed("dst", "id")
         new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))
-        nxt = state.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old"))
-        nxt = nxt.checkpoint() if i % checkpoint_every == 0 else nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        nxt = state.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old")).checkpoint()
         delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        cached.unpersist()
-        cached = nxt
         state = nxt.drop("_old")
         if delta is not None and delta < tol:
             break
