@@ -50,9 +50,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     code point).
     """
     shared_dir(nodes.sparkSession)
-    e = _undirected(edges).checkpoint()
+    e = materialize(_undirected(edges))
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)))
         # Converged when every edge points at a root: no edge's target has a
         # parent of its own.
         parents = e.select(F.col("u").alias("v")).distinct()
@@ -69,43 +69,77 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliably checkpoint ``df`` (computed once: persisted while the
+    checkpoint files are written)."""
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-7,
-    max_iter: int = 200,
+    max_iter: int = 500,
+    check_every: int = 8,
 ) -> DataFrame:
     """PageRank of an undirected graph by power iteration.
 
     ``edges`` are undirected ``(src, dst)`` pairs (each once).  The rank is
     the fixed point of ``r(v) = (1-d)/N + d * (sum over neighbours u of
     r(u)/deg(u) + D/N)``, where ``D`` is the total rank of nodes without
-    edges; ranks sum to 1.  Iteration stops when no rank moves by more than
-    ``tol`` relative to itself.  Returns ``(id, rank)``.
+    edges; ranks sum to 1.
+
+    In an undirected graph the nodes without out-links are exactly the
+    isolated nodes, which all share one rank with a closed form; so ``D`` is
+    a constant and each iteration is one join and one aggregation over the
+    linked nodes.  Iterations run lazily in blocks of ``check_every``; at
+    each block end the state is checkpointed and the largest relative change
+    of one more step is compared with ``tol``.  Returns ``(id, rank)``.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     adj = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     deg = adj.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    base = nodes.select("id").distinct().join(deg.withColumnRenamed("src", "id"), "id", "left").select(
-        "id", F.coalesce(F.col("deg"), F.lit(0)).cast("double").alias("deg")
-    ).checkpoint()
-    n = base.count()
+    weighted = materialize(adj.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    ids = nodes.select("id").distinct()
+    linked = materialize(ids.join(deg.select(F.col("src").alias("id")), "id", "left_semi"))
+    n = ids.count()
     if n == 0:
-        return base.select("id", F.lit(None).cast("double").alias("rank"))
-    # The state is checkpointed every iteration: each step refers to the
-    # previous state twice (ranks and dangling mass), so without a cut the
-    # plan would double per iteration.
-    state = base.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iter):
-        dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        share = state.where(F.col("deg") > 0).select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("s"))
-        contrib = adj.join(share, "src").groupBy("dst").agg(F.sum("s").alias("c")).withColumnRenamed("dst", "id")
-        new_rank = F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(n))
-        nxt = state.join(contrib, "id", "left").select("id", "deg", new_rank.alias("rank"), F.col("rank").alias("_old")).checkpoint()
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        state = nxt.drop("_old")
-        if delta is not None and delta < tol:
+        return ids.select("id", F.lit(None).cast("double").alias("rank"))
+    n_linked = linked.count()
+    n_isolated = n - n_linked
+    teleport = (1.0 - damping) / n
+    isolated_rank = teleport / (1.0 - damping * n_isolated / n)
+    base = teleport + damping * n_isolated * isolated_rank / n
+
+    def step(state: DataFrame) -> DataFrame:
+        moved = weighted.join(state.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("m")
+        )
+        return moved.groupBy("id").agg((F.lit(base) + F.lit(damping) * F.sum("m")).alias("rank"))
+
+    # Start with the linked nodes' fixed-point total spread evenly; every
+    # step then preserves the total, so ranks always sum to 1.
+    start = (1.0 - n_isolated * isolated_rank) / n_linked if n_linked else 0.0
+    state = materialize(linked.withColumn("rank", F.lit(start)))
+    done = 0
+    while done < max_iter:
+        for _ in range(check_every - 1):
+            state = step(state)
+        state = materialize(state)
+        nxt = materialize(step(state))
+        done += check_every
+        delta = (
+            nxt.join(state.withColumnRenamed("rank", "_old"), "id")
+            .agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")))
+            .first()[0]
+        )
+        state = nxt
+        if delta is None or delta < tol:
             break
-    return state.select("id", "rank")
+    isolated = ids.join(linked, "id", "left_anti").select("id", F.lit(isolated_rank).alias("rank"))
+    return state.select("id", "rank").unionByName(isolated)

@@ -124,13 +124,15 @@ def distinct_rows_count(columns: Sequence[str]) -> Column:
     return F.count_distinct(F.struct(*[F.col(c) for c in columns]))
 
 
-def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values per column with HyperLogLog++.
+def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-NULL values per column with HyperLogLog
+    sketches (2^lg_k buckets; lg_k=14 gives about 0.8% relative error).
 
-    One pass with a fixed-size sketch per column; no shuffle of values.
+    One pass with one fixed-size binary sketch per column, merged across
+    partitions; no shuffle of values.
     """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(c) for c in columns])
     rows = [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("approx_distinct")) for c in columns]
     return agg.select(F.inline(F.array(*rows)))
 

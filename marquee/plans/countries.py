@@ -83,11 +83,11 @@ TOP_COUNTRIES_PER_YEAR_SQL = (
 )
 
 
-def approx_distinct_titles_per_country(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct show_ids per country token (HyperLogLog++; the
-    sketch merges map-side, so a hot country costs one sketch per task)."""
+def approx_distinct_titles_per_country(clean: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct show_ids per country token (HyperLogLog sketch;
+    sketches merge map-side, so a hot country costs one sketch per task)."""
     return (
         title_countries(clean)
         .groupBy("country")
-        .agg(F.approx_count_distinct("show_id", rsd).cast("long").alias("approx_titles"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("show_id", lg_k)).cast("long").alias("approx_titles"))
     )

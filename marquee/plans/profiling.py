@@ -194,8 +194,8 @@ def _data_quality_sql() -> str:
 DATA_QUALITY_SUMMARY_SQL = _data_quality_sql()
 
 
-def approx_distinct_profile(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-NULL values per catalog column (HyperLogLog++
-    at ``rsd`` relative standard deviation); release_year counts as its
-    decimal text, which has the same distinct values."""
-    return _approx_profile(clean, CATALOG_COLUMNS, rsd)
+def approx_distinct_profile(clean: DataFrame) -> DataFrame:
+    """Approximate distinct non-NULL values per catalog column (HyperLogLog
+    sketches); release_year counts as its decimal text, which has the same
+    distinct values."""
+    return _approx_profile(clean, CATALOG_COLUMNS)
