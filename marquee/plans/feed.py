@@ -440,3 +440,24 @@ def _current_catalog_genre_sql() -> str:
 
 
 CURRENT_CATALOG_GENRE_PREVALENCE_SQL = _current_catalog_genre_sql()
+
+
+def run_late_changes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late messages found by the streaming monitor over the feed file."""
+    from marquee.streaming.feed_monitors import late_changes_table, run_late_changes_stream as run
+    from marquee.sources.tables import table_path
+
+    out = job_dir(spark, "late_changes_stream", tables_dir)
+    run(spark, stream_source(table_path(tables_dir, "title_updates")), out)
+    return late_changes_table(spark, out)
+
+
+def run_change_volume_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly change volume maintained by the streaming monitor over the
+    feed file."""
+    from marquee.streaming.feed_monitors import hourly_volume_table, run_hourly_volume_stream as run
+    from marquee.sources.tables import table_path
+
+    out = job_dir(spark, "change_volume_hourly_stream", tables_dir)
+    run(spark, stream_source(table_path(tables_dir, "title_updates")), out)
+    return hourly_volume_table(spark, out)

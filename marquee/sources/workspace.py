@@ -42,7 +42,9 @@ def _strip_scheme(path: str) -> str:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job's outputs, keyed by the job and its inputs so that
     reruns on the same inputs land in the same place."""
-    key = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:16]
+    from marquee import __version__
+
+    key = hashlib.sha1("\x00".join((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
     base = shared_dir(spark)
     return os.path.join(base, "marquee-jobs", job, key)
 

@@ -48,20 +48,35 @@ def hourly_title_counts_stream(updates_stream: DataFrame) -> DataFrame:
     )
 
 
-def run_monitors(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Run both monitors over every available file under ``source`` and
-    stop; outputs and checkpoints live under ``out_dir``."""
+def _reader(spark: SparkSession, max_files_per_trigger: int | None):
     reader = spark.readStream.schema(UPDATES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    late = (
-        late_changes_stream(reader.parquet(source))
+    return reader
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_late_changes_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Append late messages from every available file under ``source`` to
+    ``out_dir/late_changes`` (exactly once, via the file sink's log)."""
+    _await(
+        late_changes_stream(_reader(spark, max_files_per_trigger).parquet(source))
         .writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "late_changes"))
         .option("checkpointLocation", os.path.join(out_dir, "_ckpt_late"))
         .trigger(availableNow=True)
         .start()
     )
+
+
+def run_hourly_volume_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Maintain per (hour, title) change counts from every available file
+    under ``source``; each batch's updated rows go to their own log folder."""
     hourly_log = os.path.join(out_dir, "hourly_log")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -69,28 +84,34 @@ def run_monitors(spark: SparkSession, source: str, out_dir: str, max_files_per_t
             os.path.join(hourly_log, f"batch_id={batch_id}")
         )
 
-    hourly = (
-        hourly_title_counts_stream(reader.parquet(source))
+    _await(
+        hourly_title_counts_stream(_reader(spark, max_files_per_trigger).parquet(source))
         .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(out_dir, "_ckpt_hourly"))
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
-    for q in (late, hourly):
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+
+
+def run_monitors(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Run both monitors over every available file under ``source``."""
+    run_late_changes_stream(spark, source, out_dir, max_files_per_trigger)
+    run_hourly_volume_stream(spark, source, out_dir, max_files_per_trigger)
+
+
+LATE_SCHEMA = "change_id bigint, show_id string, changed_at timestamp, received_at timestamp, delay_hours double"
+HOURLY_LOG_SCHEMA = "window_start timestamp, show_id string, upserts bigint, deletes bigint, batch_id bigint"
 
 
 def late_changes_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "late_changes"))
+    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(out_dir, "late_changes"))
 
 
 def hourly_volume_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Hourly upserts, deletes and titles from the latest counts of each
     (hour, title) in the monitor's log."""
-    log = spark.read.parquet(os.path.join(out_dir, "hourly_log"))
+    log = spark.read.schema(HOURLY_LOG_SCHEMA).parquet(os.path.join(out_dir, "hourly_log"))
     latest = log.groupBy("window_start", "show_id").agg(
         F.max(F.struct("batch_id", "upserts", "deletes")).alias("l")
     )

@@ -32,3 +32,18 @@ def test_merge_rerun_gives_same_table(spark, sf001):
     first = feed.run_catalog_change_merge(spark, sf001).collect()
     second = feed.run_catalog_change_merge(spark, sf001).collect()
     assert_same_bag(first, second)
+
+
+STREAM_CASES = [
+    (feed.run_late_changes_stream, feed.LATE_CHANGES_SQL),
+    (feed.run_change_volume_hourly_stream, feed.CHANGE_VOLUME_HOURLY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("run,sql", STREAM_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_streams_match_reference_sql(spark, data_root, folder, run, sql):
+    tables = f"{data_root}/{folder}"
+    first = run(spark, tables).collect()
+    assert_same_bag(first, duck(tables).sql(sql).fetchall())
+    assert_same_bag(run(spark, tables).collect(), first)
