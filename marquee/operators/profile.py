@@ -73,42 +73,88 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
+def moments(x: Column) -> list[Column]:
+    """Aggregates of the non-NULL values of ``x``: count, mean, sample
+    standard deviation (NULL for one value), minimum and maximum."""
+    return [
+        F.count(x).cast("long").alias("count"),
+        F.avg(x).cast("double").alias("mean"),
+        F.stddev_samp(x).cast("double").alias("sd"),
+        F.min(x).cast("double").alias("min"),
+        F.max(x).cast("double").alias("max"),
+    ]
+
+
+def quantiles(col: str, probs: Sequence[float], accuracy: int = 10_000, exact: bool = False) -> Column:
+    """Array of quantiles of ``x``, always observed values.
+
+    Approximate: Spark's quantile sketch at ``1/accuracy`` rank error, whose
+    buffer is bounded.  Exact: the smallest value with at least p*n values at
+    or below it, from a value->count map bounded by the distinct values.
+    """
+    if exact:
+        return F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)") for p in probs])
+    return F.percentile_approx(F.col(col), list(probs), accuracy)
+
+
+def iqr_fences(q1: Column, q3: Column, k: float = 1.5) -> list[Column]:
+    """IQR and Tukey fences ``q1 - k*iqr`` and ``q3 + k*iqr``."""
+    iqr = q3 - q1
+    return [iqr.alias("iqr"), (q1 - F.lit(k) * iqr).alias("lower_bound"), (q3 + F.lit(k) * iqr).alias("upper_bound")]
+
+
 def numeric_summary(
-    df: DataFrame, col: str, label: str, accuracy: int = 10_000
+    df: DataFrame, col: str, label: str, accuracy: int = 10_000, exact: bool = False
 ) -> DataFrame:
     """One labelled row: count, mean, sample sd, min, quartiles, max, IQR and
     Tukey fences over the non-NULL values of ``col``.
 
-    Quartiles come from Spark's quantile sketch at ``1/accuracy`` relative
-    rank error and are always observed values.  The sd of a single value is
-    NULL; an empty input gives count 0 and NULL statistics.  One pass, one
-    row of output.
+    Quartiles are observed values (sketch at ``1/accuracy`` rank error, or
+    exact).  The sd of a single value is NULL; an empty input gives count 0
+    and NULL statistics.  One pass, one row of output.
     """
     x = F.col(col)
-    agg = df.where(x.isNotNull()).agg(
-        F.count(x).alias("count"),
-        F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("sd"),
-        F.min(x).cast("double").alias("min"),
-        F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("q"),
-        F.max(x).cast("double").alias("max"),
-    )
+    agg = df.where(x.isNotNull()).agg(*moments(x), quantiles(col, [0.25, 0.5, 0.75], accuracy, exact).alias("q"))
     q1 = F.col("q")[0].cast("double")
     q3 = F.col("q")[2].cast("double")
-    iqr = q3 - q1
     return agg.select(
         F.lit(label).alias("feature"),
-        F.col("count").cast("long").alias("count"),
-        F.col("mean").cast("double").alias("mean"),
-        F.col("sd").cast("double").alias("sd"),
+        "count",
+        "mean",
+        "sd",
         "min",
         q1.alias("q1"),
         F.col("q")[1].cast("double").alias("median"),
         q3.alias("q3"),
         "max",
-        iqr.alias("iqr"),
-        (q1 - F.lit(1.5) * iqr).alias("lower_bound"),
-        (q3 + F.lit(1.5) * iqr).alias("upper_bound"),
+        *iqr_fences(q1, q3),
+    )
+
+
+def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``(column, null_count, null_pct)`` for every column in one pass;
+    the percentage is 0.0 for an empty table."""
+    from marquee.operators.relational import metrics_to_rows
+
+    columns = list(columns or df.columns)
+    agg = df.agg(F.count(F.lit(1)).alias("_total"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    rows = [(c, [F.col(f"_n{i}").cast("long"), pct_of(F.col(f"_n{i}"), F.col("_total"))]) for i, c in enumerate(columns)]
+    return metrics_to_rows(agg, rows, ["column", "null_count", "null_pct"])
+
+
+def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
+    """One row: ``total_rows``, ``duplicate_rows`` (total minus distinct
+    whole rows, NULLs equal) and ``duplicate_keys`` (total minus distinct
+    ``key`` values, NULL counted once).  Nothing is removed."""
+    agg = df.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        distinct_rows_count(df.columns).alias("_rows"),
+        F.count_distinct(F.struct(F.col(key))).alias("_keys"),
+    )
+    return agg.select(
+        F.col("total_rows").cast("long"),
+        (F.col("total_rows") - F.col("_rows")).cast("long").alias("duplicate_rows"),
+        (F.col("total_rows") - F.col("_keys")).cast("long").alias("duplicate_keys"),
     )
 
 

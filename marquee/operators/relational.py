@@ -149,3 +149,45 @@ def metrics_to_rows(metrics: DataFrame, rows: Sequence[tuple[str, Sequence[Colum
         fields = [F.lit(label).alias(names[0])] + [v.alias(n) for v, n in zip(values, names[1:])]
         structs.append(F.struct(*fields))
     return metrics.select(F.inline(F.array(*structs)))
+
+
+def cast_columns(df: DataFrame, schema) -> DataFrame:
+    """Select the fields of ``schema`` in order, cast to their types (a no-op
+    for columns that already have them)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def group_median(df: DataFrame, keys, col: str, out: str, exact: bool = False, accuracy: int = 100_000) -> DataFrame:
+    """Median of ``col`` per group: a sketch value at ``1/accuracy`` rank
+    error, or the exact lower median (smallest value with at least half the
+    group's values at or below it)."""
+    if exact:
+        med = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
+    else:
+        med = F.percentile_approx(F.col(col), 0.5, accuracy)
+    return df.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(med.alias(out))
+
+
+def entities_by(df: DataFrame, keys, entity: str, out: str, null_is_value: bool = False) -> DataFrame:
+    """Distinct ``entity`` values per group; NULL counts as one value when
+    ``null_is_value``, otherwise it is skipped."""
+    n = count_distinct_with_null(entity) if null_is_value else F.count_distinct(F.col(entity))
+    return df.groupBy(*([keys] if isinstance(keys, str) else keys)).agg(n.cast("long").alias(out))
+
+
+def rows_at_group_max(df: DataFrame, keys, measure: str) -> DataFrame:
+    """Rows whose ``measure`` equals the maximum of their group, ties kept."""
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    maxima = df.groupBy(*key_cols).agg(F.max(measure).alias("_max"))
+    return df.join(maxima, key_cols).where(F.col(measure) == F.col("_max")).drop("_max")
+
+
+def one_per_key(df: DataFrame, keys, order_by: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the smallest row under ``order_by`` (then the other
+    columns).  A min over a struct, so it combines map-side and a key with
+    many rows never collects them in one task."""
+    key_cols = [keys] if isinstance(keys, str) else list(keys)
+    rest = [c for c in df.columns if c not in key_cols]
+    ordered = list(order_by or []) + [c for c in rest if c not in (order_by or [])]
+    picked = df.groupBy(*key_cols).agg(F.min(F.struct(*[F.col(c) for c in ordered])).alias("_row"))
+    return picked.select(*key_cols, *[F.col(f"_row.{c}").alias(c) for c in rest])

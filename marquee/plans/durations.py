@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import pct_of
 from marquee.functions.text import first_int, number_with_unit
-from marquee.operators.profile import distinct_rows_count
+from marquee.operators.profile import distinct_rows_count, iqr_fences, quantiles
 from marquee.operators.relational import count_by, group_mode, impute_group_mode, metrics_to_rows, with_pct
 from marquee.plans.populations import MOVIE, TV_SHOW, dated_titles, valid_titles
 from marquee.plans.sql_common import (
@@ -186,7 +186,7 @@ def yearly_duration_trend(clean: DataFrame) -> DataFrame:
     return rows.groupBy("year_added", "type").agg(
         F.count(F.lit(1)).cast("long").alias("titles"),
         F.round(F.avg("duration_num"), 1).alias("mean_duration"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_num)").cast("int").alias("median_duration"),
+        quantiles("duration_num", [0.5], exact=True)[0].cast("int").alias("median_duration"),
     )
 
 
@@ -218,15 +218,11 @@ def movie_duration_outliers(clean: DataFrame) -> DataFrame:
     movies = clean.where(F.col("type") == MOVIE).withColumn("duration_num", first_int(F.col("duration"))).where(
         F.col("duration_num").isNotNull()
     )
-    q = movies.agg(
-        F.expr("percentile_disc(0.25) WITHIN GROUP (ORDER BY duration_num)").alias("q1"),
-        F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY duration_num)").alias("q3"),
-    ).select(
-        (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("lo"),
-        (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("hi"),
+    q = movies.agg(quantiles("duration_num", [0.25, 0.75], exact=True).alias("q")).select(
+        *iqr_fences(F.col("q")[0].cast("double"), F.col("q")[1].cast("double"))
     )
-    lo = q.select("lo").scalar()
-    hi = q.select("hi").scalar()
+    lo = q.select("lower_bound").scalar()
+    hi = q.select("upper_bound").scalar()
     return movies.select(
         "show_id", "title", "duration_num", lo.cast("double").alias("lower_bound"), hi.cast("double").alias("upper_bound")
     ).where((F.col("duration_num") < F.col("lower_bound")) | (F.col("duration_num") > F.col("upper_bound")))

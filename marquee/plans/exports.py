@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import first_int
-from marquee.operators.relational import group_mode, impute_group_mode
+from marquee.operators.relational import group_mode, impute_group_mode, one_per_key
 from marquee.plans.populations import clean_catalog, valid_titles, with_added_dates
 from marquee.plans.sql_common import CLEAN_TITLES_SQL, FIRST_INT, VALID_TITLES_SQL, parse_date_sql
 from marquee.sources.csv_io import csv_scan, csv_sink
@@ -78,11 +78,8 @@ def search_documents(curated: DataFrame) -> DataFrame:
     (column by column) is indexed; the choice is a partial aggregation, so a
     repeated id is reduced map-side.
     """
-    fields = [c for c in curated.columns]
-    one = curated.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(
-        F.min(F.struct(*[F.col(c) for c in fields])).alias("row")
-    )
-    return one.select("show_id", F.to_json(F.col("row")).alias("doc"))
+    one = one_per_key(curated.where(F.col("show_id").isNotNull()), "show_id")
+    return one.select("show_id", F.to_json(F.struct(*[F.col(c) for c in curated.columns])).alias("doc"))
 
 
 def write_bulk_file(docs: DataFrame, path: str, index: str) -> None:
@@ -123,3 +120,11 @@ CATALOG_WAREHOUSE_LOAD_SQL = (
     "added_date, CAST(year(added_date) AS INTEGER) AS year_added, duration_filled, "
     f"{FIRST_INT.format(x='duration_filled')} AS duration_num FROM f"
 )
+
+
+def sql_aggregate(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run ``sql`` with each keyword argument registered as a temporary view
+    of that name (for SQL-first analysts over raw or curated tables)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import split_after_comma, split_around_comma
 from marquee.operators.multivalue import explode_list, explode_weighted, unordered_pairs
-from marquee.operators.relational import count_by, count_distinct_with_null, top_n_per_group
+from marquee.operators.relational import count_by, entities_by, top_n_per_group
 from marquee.plans.durations import _DATED_FILLED_SQL, _dated_filled
 from marquee.plans.populations import MOVIE, TV_SHOW, dated_titles, valid_titles
 from marquee.plans.sql_common import COUNTRY_SPLIT, DATED_TITLES_SQL, GENRE_SPLIT, VALID_TITLES_SQL, half_up_sql
@@ -43,7 +43,7 @@ def genre_shares(dated: DataFrame) -> DataFrame:
         dated.where(F.col("listed_in").isNotNull()), split_around_comma("listed_in"), "genre", keep=["year_added"]
     )
     per_genre = weights.groupBy("year_added", "genre").agg(F.round(F.sum("weight"), 3).alias("approx_title_count"))
-    per_year = dated.groupBy("year_added").agg(count_distinct_with_null("show_id").alias("titles_in_year"))
+    per_year = entities_by(dated, "year_added", "show_id", "titles_in_year", null_is_value=True)
     # One row per calendar year: bounded by the date domain, safe to broadcast.
     return per_genre.join(F.broadcast(per_year), "year_added").withColumn(
         "share", F.round(F.col("approx_title_count") / F.col("titles_in_year"), 4)

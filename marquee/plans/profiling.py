@@ -16,7 +16,8 @@ from marquee.functions.text import split_around_comma
 from marquee.operators.profile import (
     approx_distinct_profile as _approx_profile,
     column_profile,
-    distinct_rows_count,
+    duplicate_counts,
+    null_profile,
     numeric_summary,
 )
 from marquee.operators.relational import count_by, metrics_to_rows, top_k
@@ -159,23 +160,19 @@ def data_quality_summary(clean: DataFrame) -> DataFrame:
     One aggregation computes every figure; the two distinct counts share a
     single shuffle.
     """
-    valid = valid_titles(clean)
-    cols = [c for c in clean.columns]
-    agg = valid.agg(
-        F.count(F.lit(1)).alias("_total"),
-        distinct_rows_count(cols).alias("_rows_distinct"),
-        F.count_distinct(F.struct(F.col("show_id"))).alias("_ids_distinct"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in cols],
-    )
-    total = F.col("_total")
-    rows = [(c, [F.col(f"_null_{c}").cast("long"), pct_of(F.col(f"_null_{c}"), total)]) for c in cols]
+    valid = valid_titles(clean).select(*CATALOG_COLUMNS)
+    dups = duplicate_counts(valid, "show_id")
     no_pct = F.lit(None).cast("double")
-    rows += [
-        ("TOTAL_ROWS", [total.cast("long"), no_pct]),
-        ("EXACT_DUPLICATE_ROWS", [(total - F.col("_rows_distinct")).cast("long"), no_pct]),
-        ("DUPLICATE_SHOW_ID", [(total - F.col("_ids_distinct")).cast("long"), no_pct]),
-    ]
-    return metrics_to_rows(agg, rows, ["column", "null_count", "null_pct"])
+    totals = metrics_to_rows(
+        dups,
+        [
+            ("TOTAL_ROWS", [F.col("total_rows"), no_pct]),
+            ("EXACT_DUPLICATE_ROWS", [F.col("duplicate_rows"), no_pct]),
+            ("DUPLICATE_SHOW_ID", [F.col("duplicate_keys"), no_pct]),
+        ],
+        ["column", "null_count", "null_pct"],
+    )
+    return null_profile(valid, CATALOG_COLUMNS).unionByName(totals)
 
 
 def _data_quality_sql() -> str:
