@@ -7,9 +7,9 @@ follows the 1969 pivot (69-99 -> 19yy, 00-68 -> 20yy).  Anything else -
 trailing text, double spaces, impossible dates such as ``2/30/2021`` - gives
 NULL.
 
-Each layout is a whole-string regular expression whose groups are assembled
-into ISO text and read with ``try_to_date``, which rejects impossible
-calendar dates.  This avoids the lenient legacy parser (which accepts
+Each layout is a whole-string regular expression that rewrites the text
+into ``year-month-day`` order (adding the century for ``yy``), read with
+``try_to_date``.  This avoids the lenient legacy parser (which accepts
 trailing junk and reads ``9/5/21`` as year 21) and the default parser's
 2000-2099 window for ``yy``.
 """
@@ -19,79 +19,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English month names, January to December.
-MONTH_NAMES = [
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-]
-
 # Two-digit years at or above this value belong to the 1900s.
 YY_PIVOT = 69
 
-_FULL = "^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-_ABBR = "^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$"
-_DMY2 = "^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
-_DMY4 = "^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$"
-_MDY = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-
-
-def _month_map(length: int | None) -> Column:
-    pairs = []
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        pairs += [F.lit(name if length is None else name[:length]), F.lit(i)]
-    return F.create_map(*pairs)
-
-
-def _iso(y: Column, m: Column, d: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
-def _grp(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i)
+# Whole-string layouts, each rewritten into ``year-month-day`` text that
+# Spark's strict, case-insensitive parser reads with the given pattern.
+LAYOUTS = [
+    ("^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$", "$3-$1-$2", "yyyy-MMMM-d"),  # MMMM d, yyyy
+    ("^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", "$3-$1-$2", "yyyy-MMM-d"),  # MMM d, yyyy
+    ("^([0-9]{1,2})-([A-Za-z]{3})-(69|[7-9][0-9])$", "19$3-$2-$1", "yyyy-MMM-d"),  # d-MMM-yy, 1969-1999
+    ("^([0-9]{1,2})-([A-Za-z]{3})-([0-5][0-9]|6[0-8])$", "20$3-$2-$1", "yyyy-MMM-d"),  # d-MMM-yy, 2000-2068
+    ("^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{4})$", "$3-$2-$1", "yyyy-MMM-d"),  # d-MMM-yyyy
+    ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$1-$2", "yyyy-M-d"),  # M/d/yyyy
+]
 
 
 def parse_added_date(c) -> Column:
-    """Parse ``c`` under the five accepted layouts; NULL when none matches."""
-    col = F.col(c) if isinstance(c, str) else c
-    full_months = _month_map(None)
-    short_months = _month_map(3)
+    """Parse ``c`` under the five accepted layouts; NULL when none matches.
 
-    full = F.when(
-        col.rlike(_FULL),
-        _iso(
-            _grp(col, _FULL, 3),
-            F.try_element_at(full_months, F.lower(_grp(col, _FULL, 1))),
-            _grp(col, _FULL, 2),
-        ),
-    )
-    abbr = F.when(
-        col.rlike(_ABBR),
-        _iso(
-            _grp(col, _ABBR, 3),
-            F.try_element_at(short_months, F.lower(_grp(col, _ABBR, 1))),
-            _grp(col, _ABBR, 2),
-        ),
-    )
-    yy = _grp(col, _DMY2, 3).cast("int")
-    dmy2 = F.when(
-        col.rlike(_DMY2),
-        _iso(
-            F.when(yy >= YY_PIVOT, yy + 1900).otherwise(yy + 2000),
-            F.try_element_at(short_months, F.lower(_grp(col, _DMY2, 2))),
-            _grp(col, _DMY2, 1),
-        ),
-    )
-    dmy4 = F.when(
-        col.rlike(_DMY4),
-        _iso(
-            _grp(col, _DMY4, 3),
-            F.try_element_at(short_months, F.lower(_grp(col, _DMY4, 2))),
-            _grp(col, _DMY4, 1),
-        ),
-    )
-    mdy = F.when(
-        col.rlike(_MDY),
-        _iso(_grp(col, _MDY, 3), _grp(col, _MDY, 1), _grp(col, _MDY, 2)),
+    The regular expressions decide the layout (digit counts, separators,
+    single spaces, the two-digit-year century); Spark's parser then reads
+    the month name in any case and rejects impossible dates.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(
+        *[
+            F.when(col.rlike(pattern), F.try_to_date(F.regexp_replace(col, pattern, template), fmt))
+            for pattern, template, fmt in LAYOUTS
+        ]
     )
-    return F.coalesce(full, abbr, dmy2, dmy4, mdy)
