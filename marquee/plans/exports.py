@@ -26,10 +26,15 @@ from marquee.sources.workspace import job_dir
 CURATED_COLUMNS = CATALOG_COLUMNS + ["added_date", "year_added", "duration_filled", "duration_num"]
 
 
-def catalog_csv_export(clean: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned catalog as headed CSV under ``path`` (replacing it)
-    and return the rows read back with the same reader settings."""
-    csv_sink(clean.select(*CATALOG_COLUMNS), path)
+EXPORT_FOLDER = "catalog_csv"
+
+
+def catalog_csv_export(clean: DataFrame, out_dir: str) -> DataFrame:
+    """Write the cleaned catalog as headed CSV files into
+    ``out_dir/catalog_csv`` (replacing that folder on a rerun) and return
+    the rows read back with the same reader settings."""
+    path = os.path.join(out_dir, EXPORT_FOLDER)
+    csv_sink(clean.select(*CATALOG_COLUMNS), path, mode="overwrite")
     return csv_scan(clean.sparkSession, path, CATALOG_SCHEMA)
 
 
@@ -54,20 +59,22 @@ def register_external(spark: SparkSession, name: str, path: str, source: str = "
     return spark.catalog.createTable(name, path=path, source=source)
 
 
-def load_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Save ``df`` as table ``name`` stored at ``path``, replacing earlier
-    contents, and return the table."""
+def load_table(df: DataFrame, name: str, warehouse_dir: str) -> DataFrame:
+    """Save ``df`` as table ``name`` stored in ``warehouse_dir/<name>``,
+    replacing that table's earlier contents, and return the table."""
+    path = os.path.join(warehouse_dir, name)
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
 def catalog_warehouse_load(
-    spark: SparkSession, raw_path: str, curated_path: str, raw_name: str = "catalog_raw", curated_name: str = "catalog_curated"
+    spark: SparkSession, raw_path: str, warehouse_dir: str, raw_name: str = "catalog_raw", curated_name: str = "catalog_curated"
 ) -> DataFrame:
-    """Register the raw catalog and (re)load the curated table; returns it."""
+    """Register the raw catalog and (re)load the curated table into
+    ``warehouse_dir``; returns the curated table."""
     register_external(spark, raw_name, raw_path)
     clean = clean_catalog(spark.table(raw_name).select(*[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMA.fields]))
-    return load_table(curated_catalog(clean), curated_name, curated_path)
+    return load_table(curated_catalog(clean), curated_name, warehouse_dir)
 
 
 def search_documents(curated: DataFrame) -> DataFrame:
@@ -82,27 +89,30 @@ def search_documents(curated: DataFrame) -> DataFrame:
     return one.select("show_id", F.to_json(F.struct(*[F.col(c) for c in curated.columns])).alias("doc"))
 
 
-def write_bulk_file(docs: DataFrame, path: str, index: str) -> None:
-    """Write newline-delimited bulk-index text: an action line naming the
-    index and id before each document line."""
+def write_bulk_file(docs: DataFrame, out_dir: str, index: str) -> str:
+    """Write newline-delimited bulk-index text into ``out_dir/<index>.bulk``
+    (replacing that folder on a rerun): an action line naming the index and
+    id before each document line.  Returns the folder written."""
+    path = os.path.join(out_dir, f"{index}.bulk")
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("show_id").alias("_id")).alias("index")))
     docs.select(F.concat_ws("\n", action, F.col("doc")).alias("value")).write.mode("overwrite").text(path)
+    return path
 
 
 def run_catalog_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = os.path.join(job_dir(spark, "catalog_csv_export", tables_dir), "catalog_csv")
+    out = job_dir(spark, "catalog_csv_export", tables_dir)
     return catalog_csv_export(clean_catalog(read_titles(spark, tables_dir)), out)
 
 
 def run_catalog_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = os.path.join(job_dir(spark, "catalog_warehouse_load", tables_dir), "catalog_curated")
+    out = job_dir(spark, "catalog_warehouse_load", tables_dir)
     return catalog_warehouse_load(spark, table_path(tables_dir, "titles"), out)
 
 
 def run_search_index_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = job_dir(spark, "search_index_export", tables_dir)
     docs = search_documents(curated_catalog(clean_catalog(read_titles(spark, tables_dir))))
-    write_bulk_file(docs, os.path.join(base, "bulk"), "titles")
+    write_bulk_file(docs, base, "titles")
     return docs
 
 

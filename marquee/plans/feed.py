@@ -254,8 +254,9 @@ def arrival_lag_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def merge_job(spark: SparkSession, titles: DataFrame, updates: DataFrame, out_dir: str) -> DataFrame:
     """Write the quarantine of invalid messages and the merged catalog table
-    under ``out_dir`` (each replaced on rerun) and return the merged table
-    as read back.  Reruns on the same inputs give the same table."""
+    into ``out_dir/quarantine`` and ``out_dir/current_catalog`` (each
+    replaced on rerun) and return the merged table as read back.  Reruns on
+    the same inputs give the same table."""
     quarantine = os.path.join(out_dir, "quarantine")
     merged = os.path.join(out_dir, "current_catalog")
     change_feed_validation(updates).write.mode("overwrite").parquet(quarantine)

@@ -1,5 +1,9 @@
 """Report jobs: compute a family of reports and write each as headed CSV.
 
+A job writes each report into a subfolder of the given output folder that
+it names itself (the report's name) and replaces only that subfolder on a
+rerun; the output folder itself and anything else in it are left alone.
+
 Every report is one lazy aggregate; a job runs one write per report (and
 one count when it must list what it wrote), never a driver-side loop over
 data.  ``catalog_reports_run`` reads the raw catalog once: it writes the
@@ -52,7 +56,7 @@ def write_reports(clean: DataFrame, reports: dict[str, Callable[[DataFrame], Dat
     built = {}
     for name, build in reports.items():
         df = build(clean)
-        csv_sink_single(df, os.path.join(out_dir, name))
+        csv_sink_single(df, os.path.join(out_dir, name), mode="overwrite")
         built[name] = df
     return built
 
@@ -76,8 +80,8 @@ def duration_imputation_job(spark: SparkSession, titles: DataFrame, out_dir: str
     clean = clean_catalog(titles)
     audit = durations.imputation_audit(clean)
     summary = durations.duration_summary(clean)
-    csv_sink_single(audit, os.path.join(out_dir, "imputation_audit"))
-    csv_sink_single(summary, os.path.join(out_dir, "duration_summary"))
+    csv_sink_single(audit, os.path.join(out_dir, "imputation_audit"), mode="overwrite")
+    csv_sink_single(summary, os.path.join(out_dir, "duration_summary"), mode="overwrite")
     return summary
 
 
@@ -87,8 +91,8 @@ def country_contribution_job(spark: SparkSession, titles: DataFrame, out_dir: st
     clean = clean_catalog(titles)
     totals = countries.country_contribution(clean)
     by_type = countries.country_by_type(clean)
-    csv_sink(totals, os.path.join(out_dir, "country_contribution"))
-    csv_sink(by_type, os.path.join(out_dir, "country_by_type"))
+    csv_sink(totals, os.path.join(out_dir, "country_contribution"), mode="overwrite")
+    csv_sink(by_type, os.path.join(out_dir, "country_by_type"), mode="overwrite")
     return totals
 
 
@@ -133,7 +137,7 @@ def catalog_reports_run(spark: SparkSession, titles_path: str, guide_path: str,
     for name, build in all_reports(guide).items():
         report = build(clean).cache()
         rows = report.count()
-        csv_sink_single(report, os.path.join(out_dir, name))
+        csv_sink_single(report, os.path.join(out_dir, name), mode="overwrite")
         report.unpersist()
         listing.append((name, rows))
     return spark.createDataFrame(listing, "report string, rows bigint")

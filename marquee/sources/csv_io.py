@@ -50,17 +50,21 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str, multili
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with headed CSV, one file per partition."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headed CSV to ``path``, one file per partition.
+
+    By default an existing ``path`` is an error; jobs pass
+    ``mode="overwrite"`` only for report folders they name themselves.
+    """
+    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def csv_sink_single(df: DataFrame, path: str, order_by=None) -> None:
-    """Replace ``path`` with a single headed CSV file.
+def csv_sink_single(df: DataFrame, path: str, order_by=None, mode: str = "errorifexists") -> None:
+    """Write a single headed CSV file to ``path``.
 
     Only for small reports: the final stage narrows to one task.
     """
     one = df.coalesce(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
-    csv_sink(one, path)
+    csv_sink(one, path, mode)

@@ -14,8 +14,11 @@ from marquee.plans.populations import clean_catalog
 
 def test_csv_export_round_trip(spark, odd):
     clean = load_clean(spark, odd)
-    back = exports.catalog_csv_export(clean, tempfile.mkdtemp(prefix="export-") + "/out")
+    out = tempfile.mkdtemp(prefix="export-")
+    back = exports.catalog_csv_export(clean, out)
     assert_same_bag(back.collect(), clean.collect())
+    again = exports.catalog_csv_export(clean, out)
+    assert_same_bag(again.collect(), clean.collect())
 
 
 def test_csv_export_keeps_awkward_values(spark):
@@ -26,7 +29,7 @@ def test_csv_export_keeps_awkward_values(spark):
         ("s2", None, None, None, None, None, None, None, None, None, None, '"'),
     ]
     clean = clean_catalog(make_titles(spark, rows))
-    back = exports.catalog_csv_export(clean, tempfile.mkdtemp(prefix="export-") + "/out")
+    back = exports.catalog_csv_export(clean, tempfile.mkdtemp(prefix="export-"))
     assert_same_bag(back.collect(), clean.collect())
 
 
@@ -58,8 +61,7 @@ def test_search_documents(spark, odd):
 
 def test_bulk_file_pairs_actions_and_documents(spark, sf0001):
     docs = exports.run_search_index_export(spark, sf0001)
-    out = tempfile.mkdtemp(prefix="bulk-") + "/bulk"
-    exports.write_bulk_file(docs, out, "titles")
+    out = exports.write_bulk_file(docs, tempfile.mkdtemp(prefix="bulk-"), "titles")
     lines = [r.value for r in spark.read.text(out).collect()]
     assert len(lines) == 2 * docs.count()
     for action, doc in zip(lines[0::2], lines[1::2]):

@@ -68,3 +68,23 @@ def test_reports_run_fails_without_partial_output(spark, sf0001):
     with pytest.raises(AnalysisException):
         jobs.catalog_reports_run(spark, f"{base}/absent.parquet", f"{sf0001}/rating_guide.parquet", f"{base}/reports", f"{base}/work")
     assert not os.path.exists(os.path.join(base, "reports"))
+
+
+def test_sink_refuses_existing_folder(spark, sf0001):
+    from marquee.sources.csv_io import csv_sink
+
+    folder = tempfile.mkdtemp(prefix="keep-")
+    with open(os.path.join(folder, "notes.txt"), "w") as fh:
+        fh.write("not ours")
+    with pytest.raises(AnalysisException):
+        csv_sink(spark.range(3), folder)
+    assert os.path.exists(os.path.join(folder, "notes.txt"))
+
+
+def test_jobs_leave_other_files_alone(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="shared-out-")
+    with open(os.path.join(out, "notes.txt"), "w") as fh:
+        fh.write("not ours")
+    jobs.country_contribution_job(spark, read_titles(spark, sf0001), out)
+    jobs.country_contribution_job(spark, read_titles(spark, sf0001), out)
+    assert os.path.exists(os.path.join(out, "notes.txt"))
