@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import pct_of
 from marquee.functions.text import first_int, number_with_unit
-from marquee.operators.profile import distinct_rows_count, iqr_fences, quantiles
+from marquee.operators.profile import duplicate_counts, iqr_fences, quantiles
 from marquee.operators.relational import count_by, group_mode, impute_group_mode, metrics_to_rows, with_pct
 from marquee.plans.populations import MOVIE, TV_SHOW, dated_titles, valid_titles
 from marquee.plans.sql_common import (
@@ -120,11 +119,9 @@ def imputation_audit(clean: DataFrame) -> DataFrame:
     valid = valid_titles(clean)
     modes = group_mode(valid, "type", "duration", mode_col="mode_duration")
     missing = valid.groupBy("type").agg(F.count_if(F.col("duration").isNull()).alias("missing_before"))
-    shape = clean.agg(
-        F.count(F.lit(1)).alias("total_rows"), distinct_rows_count(clean.columns).alias("_distinct")
-    )
+    shape = duplicate_counts(clean, "show_id")
     total_rows = shape.select("total_rows").scalar()
-    distinct = shape.select("_distinct").scalar()
+    duplicate_rows = shape.select("duplicate_rows").scalar()
     missing_after = F.when(F.col("mode_duration").isNull(), F.col("missing_before")).otherwise(F.lit(0))
     return (
         modes.join(missing, "type")
@@ -135,7 +132,7 @@ def imputation_audit(clean: DataFrame) -> DataFrame:
             missing_after.cast("long").alias("missing_after"),
             (F.col("missing_before") - missing_after).cast("long").alias("filled"),
             total_rows.cast("long").alias("total_rows"),
-            (total_rows - distinct).cast("long").alias("duplicate_rows"),
+            duplicate_rows.cast("long").alias("duplicate_rows"),
         )
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marquee.plans import countries, durations, genres, profiling, ratings
 from marquee.plans.populations import clean_catalog
 from marquee.sources.csv_io import csv_scan, csv_sink, csv_sink_single
-from marquee.sources.tables import read_rating_guide, read_titles, table_path
+from marquee.sources.tables import read_titles, table_path
 from marquee.sources.workspace import job_dir
 
 PROFILE_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import pct_of
 from marquee.functions.text import split_around_comma
 from marquee.operators.profile import (
     approx_distinct_profile as _approx_profile,
