@@ -203,26 +203,35 @@ def _snapshot_ids(titles: DataFrame) -> DataFrame:
     return titles.select(F.trim(F.col("show_id")).alias("show_id")).where(F.col("show_id") != "").distinct()
 
 
-def new_titles_from_feed(titles: DataFrame, updates: DataFrame) -> DataFrame:
-    """Titles the feed introduces that the snapshot does not hold: first
-    appearance, its change_id, number of upserts and whether the title is
-    deleted by its deciding change."""
-    v = valid_changes(updates)
-    per = v.groupBy("show_id").agg(
-        F.min(F.when(F.col("op_norm") == UPSERT, F.struct("changed_at", "change_id"))).alias("_first"),
+def title_activity(valid: DataFrame) -> DataFrame:
+    """Per show_id: first upsert ``(changed_at, change_id)``, number of
+    upserts and the deciding change ``(changed_at, change_id, op_norm)``."""
+    return valid.groupBy("show_id").agg(
+        F.min(F.when(F.col("op_norm") == UPSERT, F.struct("changed_at", "change_id"))).alias("first"),
         F.count_if(F.col("op_norm") == UPSERT).cast("long").alias("upserts"),
-        F.max(F.struct("changed_at", "change_id", "op_norm")).alias("_last"),
-    ).where(F.col("upserts") > 0)
-    fresh = per.join(_snapshot_ids(titles), "show_id", "left_anti")
+        F.max(F.struct("changed_at", "change_id", "op_norm")).alias("last"),
+    )
+
+
+def new_titles(activity: DataFrame, titles: DataFrame) -> DataFrame:
+    """Titles with at least one upsert that the snapshot does not hold."""
+    fresh = activity.where(F.col("upserts") > 0).join(_snapshot_ids(titles), "show_id", "left_anti")
     return fresh.select(
         "show_id",
-        F.col("_first.changed_at").alias("first_seen"),
-        F.col("_first.change_id").alias("first_change_id"),
+        F.col("first.changed_at").alias("first_seen"),
+        F.col("first.change_id").alias("first_change_id"),
         "upserts",
-        (F.col("_last.op_norm") == DELETE).alias("deleted"),
+        (F.col("last.op_norm") == DELETE).alias("deleted"),
     )
 
 
+def new_titles_from_feed(titles: DataFrame, updates: DataFrame) -> DataFrame:
+    """Titles the feed introduces that the snapshot does not hold: first
+    appearance, its change_id, number of upserts and whether the title is
+    deleted by its deciding change."""
+    return new_titles(title_activity(valid_changes(updates)), titles)
+
+
 def removed_titles(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """Titles whose deciding change is a delete, and whether the snapshot
     held them."""
@@ -462,3 +471,14 @@ def run_change_volume_hourly_stream(spark: SparkSession, tables_dir: str) -> Dat
     out = job_dir(spark, "change_volume_hourly_stream", tables_dir)
     run(spark, stream_source(table_path(tables_dir, "title_updates")), out)
     return hourly_volume_table(spark, out)
+
+
+def run_new_titles_from_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New titles from per-title activity maintained by a stream over the
+    feed file."""
+    from marquee.streaming.feed_monitors import run_title_activity_stream, title_activity_table
+    from marquee.sources.tables import table_path
+
+    out = job_dir(spark, "new_titles_from_feed_stream", tables_dir)
+    run_title_activity_stream(spark, stream_source(table_path(tables_dir, "title_updates")), out)
+    return new_titles(title_activity_table(spark, out), read_titles(spark, tables_dir))

@@ -120,3 +120,48 @@ def hourly_volume_table(spark: SparkSession, out_dir: str) -> DataFrame:
         F.sum("l.deletes").cast("long").alias("deletes"),
         F.count(F.lit(1)).cast("long").alias("titles"),
     )
+
+
+NEW_TITLE_LOG_SCHEMA = (
+    "show_id string, first struct<changed_at: timestamp, change_id: bigint>, upserts bigint, "
+    "last struct<changed_at: timestamp, change_id: bigint, op_norm: string>, batch_id bigint"
+)
+
+
+def title_activity_stream(updates_stream: DataFrame) -> DataFrame:
+    """Streaming aggregate per show_id over valid, de-duplicated changes:
+    the first upsert, the number of upserts and the deciding change."""
+    valid = annotate(deduplicated(updates_stream)).where(F.col("reason").isNull())
+    return valid.groupBy("show_id").agg(
+        F.min(F.when(F.col("op_norm") == UPSERT, F.struct("changed_at", "change_id"))).alias("first"),
+        F.count_if(F.col("op_norm") == UPSERT).cast("long").alias("upserts"),
+        F.max(F.struct("changed_at", "change_id", "op_norm")).alias("last"),
+    )
+
+
+def run_title_activity_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Maintain per-title feed activity from every available file under
+    ``source``; each batch's updated titles go to their own log folder."""
+    log_dir = os.path.join(out_dir, "activity_log")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            os.path.join(log_dir, f"batch_id={batch_id}")
+        )
+
+    _await(
+        title_activity_stream(_reader(spark, max_files_per_trigger).parquet(source))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", os.path.join(out_dir, "_ckpt_activity"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def title_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Latest logged activity row per show_id (a later batch always carries
+    the newer aggregate)."""
+    log = spark.read.schema(NEW_TITLE_LOG_SCHEMA).parquet(os.path.join(out_dir, "activity_log"))
+    latest = log.groupBy("show_id").agg(F.max(F.struct("batch_id", "first", "upserts", "last")).alias("l"))
+    return latest.select("show_id", "l.first", "l.upserts", "l.last")

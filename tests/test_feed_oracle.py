@@ -37,6 +37,7 @@ def test_merge_rerun_gives_same_table(spark, sf001):
 STREAM_CASES = [
     (feed.run_late_changes_stream, feed.LATE_CHANGES_SQL),
     (feed.run_change_volume_hourly_stream, feed.CHANGE_VOLUME_HOURLY_SQL),
+    (feed.run_new_titles_from_feed_stream, feed.NEW_TITLES_FROM_FEED_SQL),
 ]
 
 

@@ -71,3 +71,13 @@ def test_monitors_match_batch(spark, sf001):
     updates = read_title_updates(spark, sf001)
     assert_same_bag(feed_monitors.late_changes_table(spark, out).collect(), feed.late_changes(updates).collect())
     assert_same_bag(feed_monitors.hourly_volume_table(spark, out).collect(), feed.change_volume_hourly(updates).collect())
+
+
+def test_title_activity_stream_in_small_batches(spark, sf001):
+    from marquee.sources.tables import read_titles
+
+    paths = _split_feed(sf001, 5)
+    out = tempfile.mkdtemp(prefix="activity-")
+    feed_monitors.run_title_activity_stream(spark, os.path.dirname(paths[0]), out, max_files_per_trigger=1)
+    got = feed.new_titles(feed_monitors.title_activity_table(spark, out), read_titles(spark, sf001))
+    assert_same_bag(got.collect(), feed.new_titles_from_feed(read_titles(spark, sf001), read_title_updates(spark, sf001)).collect())
