@@ -24,17 +24,34 @@ def _events(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "k string, ts timestamp, id long")
 
 
-@pytest.mark.parametrize("chunk", [60_000_000, 3_600_000_000, 10**15])
-def test_next_in_key(spark, chunk):
+CHUNKINGS = [("time", 60_000_000), ("time", 3_600_000_000), ("time", 10**15), ("range", 0)]
+
+
+@pytest.mark.parametrize("chunking,chunk", CHUNKINGS)
+def test_next_in_key(spark, chunking, chunk):
     df = _events(spark)
     w = Window.partitionBy("k").orderBy("ts", "id")
     expected = df.withColumn("next_ts", F.lead("ts").over(w)).collect()
-    got = next_in_key(df, "k", "ts", "id", chunk_micros=chunk).select("k", "ts", "id", "next_ts").collect()
+    got = next_in_key(df, "k", "ts", "id", chunk_micros=chunk, chunking=chunking).select("k", "ts", "id", "next_ts").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
-@pytest.mark.parametrize("chunk", [60_000_000, 3_600_000_000, 10**15])
-def test_sessionize(spark, chunk):
+def test_range_chunks_split_a_hot_key(spark):
+    from marquee.operators.sequence import _with_chunks
+
+    df = _events(spark, n=2000)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        chunks = _with_chunks(df, "k", "ts", "id", "range", 0).where("k = 'hot'").select("_chunk").distinct().count()
+    finally:
+        spark.conf.set(key, old)
+    assert chunks > 1
+
+
+@pytest.mark.parametrize("chunking,chunk", CHUNKINGS)
+def test_sessionize(spark, chunking, chunk):
     df = _events(spark)
     rows = sorted(df.collect(), key=lambda r: (r.k, r.ts, r.id))
     expected = {}
@@ -44,7 +61,7 @@ def test_sessionize(spark, chunk):
             start = r.ts
         expected[r.id] = start
         prev_key, prev_ts = r.k, r.ts
-    got = {r.id: r.session_start for r in sessionize(df, "k", "ts", "id", GAP, chunk_micros=chunk).collect()}
+    got = {r.id: r.session_start for r in sessionize(df, "k", "ts", "id", GAP, chunk_micros=chunk, chunking=chunking).collect()}
     assert got == expected
 
 
