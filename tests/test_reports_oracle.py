@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_same_bag, duck
 from marquee.plans import catalog_queries as Q
-from marquee.plans import countries, durations, exports, genres, people, profiling, ratings
+from marquee.plans import countries, duplicates, durations, exports, genres, people, profiling, ratings
 from marquee.plans.sql_common import CLEAN_TITLES_SQL
 
 CASES = [
@@ -44,6 +44,7 @@ CASES = [
     (Q.run_unparsed_dates, ratings.UNPARSED_DATES_SQL),
     (Q.run_director_activity, people.DIRECTOR_ACTIVITY_SQL),
     (Q.run_cast_appearances, people.CAST_APPEARANCES_SQL),
+    (Q.run_near_duplicate_descriptions, duplicates.NEAR_DUPLICATE_DESCRIPTIONS_SQL),
 ]
 
 # The per-genre medians are sketches; at these sizes every group fits the
