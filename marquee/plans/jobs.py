@@ -4,9 +4,9 @@ A job writes each report into a subfolder of the given output folder that
 it names itself (the report's name) and replaces only that subfolder on a
 rerun; the output folder itself and anything else in it are left alone.
 
-Every report is one lazy aggregate; a job runs one write per report (and
-one count when it must list what it wrote), never a driver-side loop over
-data.  ``catalog_reports_run`` reads the raw catalog once: it writes the
+Every report is one lazy aggregate; a job runs one write per report (row
+counts, when listed, are observed during that write), never a driver-side
+loop over data.  ``catalog_reports_run`` reads the raw catalog once: it writes the
 cleaned catalog as a Parquet table in the job's work folder and computes
 every report from that table, which also cuts the lineage.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import countries, durations, genres, profiling, ratings
@@ -135,11 +135,12 @@ def catalog_reports_run(spark: SparkSession, titles_path: str, guide_path: str,
     clean = spark.read.parquet(clean_path)
     listing = []
     for name, build in all_reports(guide).items():
-        report = build(clean).cache()
-        rows = report.count()
+        # The row count is an observed metric of the write itself, so each
+        # report costs one action.
+        seen = Observation(name)
+        report = build(clean).observe(seen, F.count(F.lit(1)).alias("rows"))
         csv_sink_single(report, os.path.join(out_dir, name), mode="overwrite")
-        report.unpersist()
-        listing.append((name, rows))
+        listing.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(listing, "report string, rows bigint")
 
 

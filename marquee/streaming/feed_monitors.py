@@ -2,7 +2,7 @@
 
 Copies of a message are identical, including ``received_at``, and the feed
 arrives in ``received_at`` order, so de-duplication by change_id keeps
-bounded state with a watermark on ``received_at``.  Lateness is judged on
+bounded state with a watermark on ``received_at``.  Lateness is measured on
 ``changed_at`` with no watermark at all: no change is ever dropped for
 being late.
 """

@@ -14,6 +14,7 @@ from marquee.plans.populations import clean_catalog, dated_titles, valid_titles
 from marquee.sources.csv_io import csv_scan
 from marquee.sources.tables import CATALOG_SCHEMA
 
+# Made-up catalog rows for the test, dirty on purpose.
 EDGE_CSV = '''show_id,type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description
 s1,Movie,Alder,Dir A,"P1, P2",United States,"September 25, 2021",2020,TV-MA,90 min,"Dramas, Comedies",plain
 s2,Movie,Birch,,P3,"United States, India"," Aug 4, 2021",2019,TV-14,90 min,Dramas,"says ""hi"", twice"
