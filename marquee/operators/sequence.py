@@ -128,3 +128,46 @@ def prefix_max_by_key(
         .withColumn(out, F.greatest(F.col("_in"), F.col("_carry")))
         .drop("_blk", "_in", "_carry")
     )
+
+
+def prefix_scan_by_key(
+    df: DataFrame,
+    key: str,
+    order: str,
+    sums: dict[str, str] | None = None,
+    maxes: dict[str, str] | None = None,
+    block: int = 100_000,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Several running aggregates within ``key`` in ``order`` (an integer
+    position) in one blocked pass: ``sums`` and ``maxes`` map output names to
+    input columns.  Rows are scanned in blocks of ``block`` positions, and
+    each block adds the totals of the blocks before it (one window over the
+    small block table), so no task holds more than one block of a key.
+    Maxima ignore NULLs; sums treat NULL as 0.
+    """
+    sums = dict(sums or {})
+    maxes = dict(maxes or {})
+    b = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    frame = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
+    running = {f"_in_{o}": F.coalesce(F.sum(c).over(frame), F.lit(0)) for o, c in sums.items()}
+    running.update({f"_in_{o}": F.max(c).over(frame) for o, c in maxes.items()})
+    b = b.withColumns(running)
+    totals = b.groupBy(key, "_blk").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(f"_tot_{o}") for o, c in sums.items()],
+        *[F.max(c).alias(f"_tot_{o}") for o, c in maxes.items()],
+    )
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        key,
+        "_blk",
+        *[F.coalesce(F.sum(f"_tot_{o}").over(before), F.lit(0)).alias(f"_off_{o}") for o in sums],
+        *[F.max(f"_tot_{o}").over(before).alias(f"_off_{o}") for o in maxes],
+    )
+    joined = b.join(offsets, [key, "_blk"])
+    outs = {o: F.col(f"_in_{o}") + F.col(f"_off_{o}") for o in sums}
+    outs.update({o: F.greatest(F.col(f"_in_{o}"), F.col(f"_off_{o}")) for o in maxes})
+    helper = ["_blk"] + [f"_in_{o}" for o in list(sums) + list(maxes)] + [f"_off_{o}" for o in list(sums) + list(maxes)]
+    return joined.withColumns(outs).drop(*helper)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.sequence import prefix_max_by_key, prefix_sum_by_key
+from marquee.operators.sequence import prefix_scan_by_key, prefix_sum_by_key
 from marquee.sources.tables import CATALOG_COLUMNS
 
 # One field followed by its comma: a quoted field ("" inside is a quote) or
@@ -52,8 +52,14 @@ def reassemble_records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
     marked = scanned.withColumn("_start", F.when(starts, F.col("line_no"))).withColumn(
         "_start_flag", starts.cast("int")
     )
-    marked = prefix_sum_by_key(marked, "file_name", "line_no", "_start_flag", "_ordinal", block, inclusive=True)
-    marked = prefix_max_by_key(marked, "file_name", "line_no", "_start", "_record_line", block)
+    marked = prefix_scan_by_key(
+        marked,
+        "file_name",
+        "line_no",
+        sums={"_ordinal": "_start_flag"},
+        maxes={"_record_line": "_start"},
+        block=block,
+    )
     kept = marked.where((~outside | (F.col("t") != "")) & F.col("_record_line").isNotNull())
     grouped = kept.groupBy("file_name", "_record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "t"))).alias("_parts"),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.sequence import next_in_key, prefix_max_by_key, prefix_sum_by_key, sessionize
+from marquee.operators.sequence import next_in_key, prefix_max_by_key, prefix_scan_by_key, prefix_sum_by_key, sessionize
 
 GAP = 30 * 60 * 1_000_000
 
@@ -76,3 +76,5 @@ def test_prefix_scans(spark, block):
     b = prefix_max_by_key(a, "f", "pos", "m", "mx", block)
     got = {r.pos: (r.s, r.mx) for r in b.collect()}
     assert got == exp
+    both = prefix_scan_by_key(df, "f", "pos", sums={"s": "v"}, maxes={"mx": "m"}, block=block)
+    assert {r.pos: (r.s, r.mx) for r in both.collect()} == exp
