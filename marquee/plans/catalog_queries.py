@@ -217,3 +217,11 @@ def run_near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> Dat
     from marquee.plans.duplicates import near_duplicate_descriptions
 
     return near_duplicate_descriptions(load_clean(spark, tables_dir))
+
+
+def run_rating_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.rating_normalization(load_clean(spark, tables_dir), read_rating_guide(spark, tables_dir))
+
+
+def run_country_title_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return countries.country_title_counts(load_clean(spark, tables_dir))

@@ -91,3 +91,29 @@ def approx_distinct_titles_per_country(clean: DataFrame, lg_k: int = 14) -> Data
         .groupBy("country")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("show_id", lg_k)).cast("long").alias("approx_titles"))
     )
+
+
+def country_title_counts(clean: DataFrame) -> DataFrame:
+    """Per producing country: distinct VALID titles and rows, each title
+    counted once per country.  Tokens are stripped of ASCII white space,
+    empty tokens dropped and repeats within a row collapsed; a NULL country
+    is ``Unknown``.  Counts are two-level (country, show_id) then country,
+    so a dominant country is reduced map-side."""
+    from marquee.functions.text import name_tokens
+
+    v = valid_titles(clean).where(F.col("show_id").isNotNull())
+    tokens = name_tokens(F.coalesce(F.col("country"), F.lit("Unknown")))
+    per_title = v.select(F.explode(tokens).alias("country"), "show_id").groupBy("country", "show_id").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    return per_title.groupBy("country").agg(
+        F.count(F.lit(1)).cast("long").alias("titles"), F.sum("_rows").cast("long").alias("rows")
+    )
+
+
+COUNTRY_TITLE_COUNTS_SQL = (
+    f"WITH v AS (SELECT show_id, list_distinct(list_filter(list_transform(string_split(coalesce(country, 'Unknown'), ','), "
+    "lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda x: x <> '')) AS cs "
+    f"FROM ({VALID_TITLES_SQL}) WHERE show_id IS NOT NULL), e AS (SELECT unnest(cs) AS country, show_id FROM v) "
+    "SELECT country, CAST(count(DISTINCT show_id) AS BIGINT) AS titles, CAST(count(*) AS BIGINT) AS rows FROM e GROUP BY country"
+)

@@ -7,7 +7,7 @@ once and inlines the value, so the grouped rows stay distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import pct_of
@@ -177,3 +177,36 @@ UNPARSED_DATES_SQL = (
     f"SELECT date_added, CAST(count(*) AS BIGINT) AS rows FROM ({VALID_TITLES_SQL}) "
     f"WHERE date_added IS NOT NULL AND {parse_date_sql('date_added')} IS NULL GROUP BY date_added"
 )
+
+
+def rating_key(c) -> Column:
+    """Normalised rating text: ASCII white space stripped, runs of spaces or
+    underscores made one hyphen, upper case (``tv-ma`` -> ``TV-MA``,
+    ``TV-Y7 FV`` -> ``TV-Y7-FV``)."""
+    from marquee.functions.text import strip_ascii_ws
+
+    col = F.col(c) if isinstance(c, str) else c
+    return F.upper(F.regexp_replace(strip_ascii_ws(col), "[ _]+", "-"))
+
+
+def rating_normalization(clean: DataFrame, guide: DataFrame) -> DataFrame:
+    """VALID rows per cleaned rating with the rating-guide code its
+    normalised text matches (NULL when none) and that code's audience
+    (``unmatched`` when none)."""
+    counts = count_by(valid_titles(clean), "rating", "titles")
+    codes = broadcast_if_small(guide.select(F.upper(F.col("rating")).alias("_key"), F.col("rating").alias("guide_rating"), "audience"))
+    keyed = counts.withColumn("_key", rating_key("rating"))
+    return keyed.join(codes, "_key", "left").select(
+        "rating",
+        "guide_rating",
+        F.coalesce(F.col("audience"), F.lit(UNMATCHED)).alias("audience"),
+        F.col("titles").cast("long"),
+    )
+
+
+RATING_NORMALIZATION_SQL = (
+    f"WITH c AS (SELECT rating, count(*) AS n FROM ({VALID_TITLES_SQL}) GROUP BY rating), "
+    "k AS (SELECT rating, n, upper(regexp_replace(trim(rating, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[ _]+', '-', 'g')) AS key FROM c) "
+    "SELECT k.rating, g.rating AS guide_rating, coalesce(g.audience, 'unmatched') AS audience, CAST(k.n AS BIGINT) AS titles "
+    "FROM k LEFT JOIN rating_guide g ON upper(g.rating) = k.key"
+)

@@ -45,6 +45,8 @@ CASES = [
     (Q.run_director_activity, people.DIRECTOR_ACTIVITY_SQL),
     (Q.run_cast_appearances, people.CAST_APPEARANCES_SQL),
     (Q.run_near_duplicate_descriptions, duplicates.NEAR_DUPLICATE_DESCRIPTIONS_SQL),
+    (Q.run_rating_normalization, ratings.RATING_NORMALIZATION_SQL),
+    (Q.run_country_title_counts, countries.COUNTRY_TITLE_COUNTS_SQL),
 ]
 
 # The per-genre medians are sketches; at these sizes every group fits the
