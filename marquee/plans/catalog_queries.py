@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import countries, durations, genres, people, profiling, ratings
+from marquee.plans import countries, duplicates, durations, genres, people, profiling, ratings
 from marquee.plans.populations import clean_catalog
 from marquee.sources.tables import read_rating_guide, read_titles
 
@@ -208,15 +208,11 @@ def run_collaboration_pagerank(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_title_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marquee.plans.duplicates import title_duplicate_groups
-
-    return title_duplicate_groups(load_clean(spark, tables_dir))
+    return duplicates.title_duplicate_groups(load_clean(spark, tables_dir))
 
 
 def run_near_duplicate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from marquee.plans.duplicates import near_duplicate_descriptions
-
-    return near_duplicate_descriptions(load_clean(spark, tables_dir))
+    return duplicates.near_duplicate_descriptions(load_clean(spark, tables_dir))
 
 
 def run_rating_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:

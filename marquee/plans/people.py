@@ -20,6 +20,8 @@ from marquee.plans.sql_common import VALID_TITLES_SQL as _VALID, parse_date_sql
 
 
 def _person_titles(rows: DataFrame, field: str, out: str, extra_aggs=()) -> DataFrame:
+    """One row per (person, show_id) with flags for the types seen and any
+    extra per-title aggregates; the first level of the two-level counts."""
     extra_cols = list(dict.fromkeys(c for c, _ in extra_aggs))
     people = rows.select(F.explode(name_tokens(F.col(field))).alias(out), "show_id", "type", *extra_cols)
     per_title = people.groupBy(out, "show_id").agg(
@@ -27,15 +29,19 @@ def _person_titles(rows: DataFrame, field: str, out: str, extra_aggs=()) -> Data
         F.max((F.col("type") == TV_SHOW).cast("int")).alias("_t"),
         *[agg(F.col(c)).alias(f"_{c}_{agg.__name__}") for c, agg in extra_aggs],
     )
-    is_id = F.col("show_id").isNotNull()
-    return per_title, is_id
+    return per_title
+
+
+def _has_id():
+    return F.col("show_id").isNotNull()
 
 
 def director_activity(clean: DataFrame) -> DataFrame:
     """Per director: distinct titles, movies and TV shows, and the first and
     last year added (NULL when no date parses)."""
     rows = with_added_dates(valid_titles(clean))
-    per_title, is_id = _person_titles(rows, "director", "director", [("year_added", F.min), ("year_added", F.max)])
+    per_title = _person_titles(rows, "director", "director", [("year_added", F.min), ("year_added", F.max)])
+    is_id = _has_id()
     return per_title.groupBy("director").agg(
         F.count_if(is_id).cast("long").alias("titles"),
         F.count_if(is_id & (F.col("_m") == 1)).cast("long").alias("movies"),
@@ -47,7 +53,8 @@ def director_activity(clean: DataFrame) -> DataFrame:
 
 def cast_appearances(clean: DataFrame) -> DataFrame:
     """Per cast member: distinct titles, movies and TV shows."""
-    per_title, is_id = _person_titles(valid_titles(clean), "cast", "person")
+    per_title = _person_titles(valid_titles(clean), "cast", "person")
+    is_id = _has_id()
     return per_title.groupBy("person").agg(
         F.count_if(is_id).cast("long").alias("titles"),
         F.count_if(is_id & (F.col("_m") == 1)).cast("long").alias("movies"),
