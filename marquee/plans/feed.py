@@ -109,14 +109,18 @@ def merge_changes(snapshot_clean: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def catalog_change_merge(titles: DataFrame, updates: DataFrame) -> DataFrame:
-    """The current catalog: the snapshot with the change feed applied."""
-    return merge_changes(clean_catalog(titles), valid_changes(updates, dedupe=False))
+    """The current catalog: the snapshot with the change feed applied.
+
+    Redelivered messages are dropped first (one row per change_id, reduced
+    map-side); the deciding-change maximum would ignore them anyway, so the
+    result does not depend on the copies."""
+    return merge_changes(clean_catalog(titles), valid_changes(updates))
 
 
 def catalog_as_of(titles: DataFrame, updates: DataFrame, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
     """The catalog as it stood at ``instant``: only valid changes made at or
     before it are applied, whenever they arrived."""
-    valid = valid_changes(updates, dedupe=False).where(F.col("changed_at") <= F.lit(instant))
+    valid = valid_changes(updates).where(F.col("changed_at") <= F.lit(instant))
     return merge_changes(clean_catalog(titles), valid)
 
 

@@ -4,8 +4,10 @@ The stream keeps, per show_id, the latest valid change in Spark's state
 store: a streaming ``groupBy(show_id).agg(max(struct(changed_at,
 change_id, ...)))`` in update mode.  ``max`` makes the result independent
 of batching and arrival order: a late message older than the applied one
-cannot win, and a redelivered change_id compares equal to itself, so it
-has no further effect.  State and source offsets live in the checkpoint
+cannot win.  Redelivered change_ids are dropped before the aggregate
+(copies are identical, including ``received_at``, so a watermark on
+``received_at`` bounds that state); a copy that slipped through would
+compare equal to itself and have no effect anyway.  State and source offsets live in the checkpoint
 folder, so a restart resumes exactly where the last committed batch
 ended.
 
@@ -29,8 +31,11 @@ STATE_COLUMNS = ["changed_at", "change_id", "op_norm"] + [c for c in CATALOG_COL
 
 
 def latest_changes_stream(updates_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest valid change per show_id."""
-    valid = annotate(updates_stream).where(F.col("reason").isNull())
+    """Streaming aggregate: the latest valid change per show_id, after
+    redelivered change_ids are skipped."""
+    from marquee.streaming.feed_monitors import deduplicated
+
+    valid = annotate(deduplicated(updates_stream)).where(F.col("reason").isNull())
     return valid.groupBy("show_id").agg(F.max(F.struct(*[F.col(c) for c in STATE_COLUMNS])).alias("latest"))
 
 
