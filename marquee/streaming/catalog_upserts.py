@@ -13,14 +13,18 @@ ended.
 
 Each micro-batch's updated keys are written to ``<table>/log/batch_id=N``
 with overwrite of that batch's own folder, which makes a replayed batch
-(after a failure between write and commit) idempotent.  The current
-catalog is the latest logged row per show_id whose op is an upsert.
+(after a failure between write and commit) idempotent.  The table is read
+merge-on-read: the latest row per show_id over the newest compacted
+snapshot and the log batches after it, keeping those whose op is an
+upsert.  ``compact`` folds the log into a new snapshot so reads stay
+proportional to the table, not to the history of the feed.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,11 +79,60 @@ def run_upsert_stream(
         raise query.exception()
 
 
+LOG_SCHEMA = (
+    "show_id string, changed_at timestamp, change_id bigint, op_norm string, type string, title string, "
+    "director string, cast string, country string, date_added string, release_year int, rating string, "
+    "duration string, listed_in string, description string, batch_id bigint"
+)
+
+
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """``(upto, DataFrame)`` of the newest compacted snapshot, or ``(-1, None)``.
+
+    Snapshots are found by partition discovery on ``snapshot/upto=N``; only
+    committed files are visible, so an interrupted compaction is ignored.
+    """
+    try:
+        snapshots = spark.read.schema(LOG_SCHEMA.replace("batch_id bigint", "upto bigint")).parquet(
+            os.path.join(table_dir, "snapshot")
+        )
+    except AnalysisException:
+        return -1, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return -1, None
+    return int(upto), snapshots.where(F.col("upto") == upto).drop("upto")
+
+
+def _latest_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Latest applied change per show_id: the newest snapshot plus the log
+    batches written after it, reduced with the same maximum as the stream."""
+    upto, snapshot = _latest_snapshot(spark, table_dir)
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(table_dir, "log")).where(F.col("batch_id") > upto)
+    rows = log.drop("batch_id")
+    if snapshot is not None:
+        rows = snapshot.select(*rows.columns).unionByName(rows)
+    return rows.groupBy("show_id").agg(F.max(F.struct(*[F.col(c) for c in STATE_COLUMNS])).alias("l"))
+
+
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Fold the snapshot and the log into a new snapshot folder
+    ``snapshot/upto=<last batch id>`` and return that id (deletes included,
+    so late older changes still cannot win).  Existing files are left in
+    place; later reads start from the new snapshot."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(os.path.join(table_dir, "log"))
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return -1
+    folded = _latest_rows(spark, table_dir).select("show_id", "l.*")
+    folded.write.mode("overwrite").parquet(os.path.join(table_dir, "snapshot", f"upto={last}"))
+    return int(last)
+
+
 def current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-catalog table: one row per show_id whose deciding change
     is an upsert, with its cleaned image and the change that set it."""
-    log = spark.read.parquet(os.path.join(table_dir, "log"))
-    latest = log.groupBy("show_id").agg(F.max(F.struct(*[F.col(c) for c in STATE_COLUMNS])).alias("l"))
+    latest = _latest_rows(spark, table_dir)
     return latest.where(F.col("l.op_norm") == UPSERT).select(
         "show_id",
         *[F.col(f"l.{c}").alias(c) for c in CATALOG_COLUMNS if c != "show_id"],
@@ -90,6 +143,4 @@ def current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def deleted_titles(spark: SparkSession, table_dir: str) -> DataFrame:
     """show_ids whose latest applied change is a delete."""
-    log = spark.read.parquet(os.path.join(table_dir, "log"))
-    latest = log.groupBy("show_id").agg(F.max(F.struct(*[F.col(c) for c in STATE_COLUMNS])).alias("l"))
-    return latest.where(F.col("l.op_norm") == DELETE).select("show_id")
+    return _latest_rows(spark, table_dir).where(F.col("l.op_norm") == DELETE).select("show_id")

@@ -46,6 +46,7 @@ def test_upsert_stream_survives_restart(spark, sf001):
         os.link(p, os.path.join(source, os.path.basename(p)))
         time.sleep(0.01)
     catalog_upserts.run_upsert_stream(spark, source, table, ckpt, max_files_per_trigger=1)
+    assert catalog_upserts.compact(spark, table) >= 1
     for p in paths[2:]:
         os.link(p, os.path.join(source, os.path.basename(p)))
         time.sleep(0.01)
