@@ -35,10 +35,6 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A folder for one job's outputs, keyed by the job and its inputs so that
     reruns on the same inputs land in the same place."""
@@ -47,8 +43,3 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     key = hashlib.sha1("\x00".join((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
     base = shared_dir(spark)
     return os.path.join(base, "marquee-jobs", job, key)
-
-
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local existence checks."""
-    return _strip_scheme(path)
