@@ -165,9 +165,12 @@ def title_edit_sessions(updates: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
 def late_changes(updates: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Messages (one per change_id, any op) that arrived more than
     ``hours`` after they were made, with the delay in hours."""
-    d = drop_redelivered(updates, "change_id").where(F.col("changed_at").isNotNull())
     delay = hours_between(F.col("received_at"), F.col("changed_at"))
-    return d.where(delay > F.lit(float(hours))).select(
+    late = updates.where(F.col("changed_at").isNotNull() & (delay > F.lit(float(hours))))
+    # Copies of a message are identical, so filtering before de-duplication
+    # gives the same rows and shuffles only the late ones.
+    d = drop_redelivered(late, "change_id")
+    return d.select(
         "change_id",
         blank_to_null("show_id").alias("show_id"),
         "changed_at",
@@ -254,7 +257,7 @@ def arrival_lag_quantiles(updates: DataFrame, accuracy: int = 10_000) -> DataFra
     """Per UTC day of change: messages, approximate p50/p95/p99 and the exact
     maximum of the arrival delay in seconds (one message per change_id, any
     op)."""
-    d = drop_redelivered(updates, "change_id").where(F.col("changed_at").isNotNull())
+    d = drop_redelivered(updates.where(F.col("changed_at").isNotNull()), "change_id")
     lag = seconds_between(F.col("received_at"), F.col("changed_at"))
     agg = d.select(utc_day(F.col("changed_at")).alias("day"), lag.alias("lag")).groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("messages"),

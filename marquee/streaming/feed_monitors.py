@@ -30,9 +30,10 @@ def deduplicated(updates_stream: DataFrame) -> DataFrame:
 def late_changes_stream(updates_stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Stateless filter after de-duplication: messages that arrived more
     than ``hours`` after they were made."""
-    d = deduplicated(updates_stream).where(F.col("changed_at").isNotNull())
     delay = hours_between(F.col("received_at"), F.col("changed_at"))
-    return d.where(delay > F.lit(float(hours))).select(
+    late = updates_stream.where(F.col("changed_at").isNotNull() & (delay > F.lit(float(hours))))
+    # Filtering first keeps only late messages in the de-duplication state.
+    return deduplicated(late).select(
         "change_id", blank_to_null("show_id").alias("show_id"), "changed_at", "received_at", delay.alias("delay_hours")
     )
 
