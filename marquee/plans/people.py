@@ -95,10 +95,14 @@ def collaboration_components(clean: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("id").alias("person"), "component", "size")
 
 
-def collaboration_pagerank(clean: DataFrame, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
+def collaboration_pagerank(clean: DataFrame, tol: float = 1e-6, max_iter: int = 500) -> DataFrame:
     """PageRank (damping 0.85) of the undirected collaboration graph, where
     two people are linked once however many rows they share; people without
-    links spread their rank evenly over everyone."""
+    links spread their rank evenly over everyone.
+
+    Iteration stops when no rank moves by more than ``tol`` relative to
+    itself in one step; with damping 0.85 the distance to the fixed point is
+    then within about 0.85/0.15 of that, well inside 1e-4 relative."""
     credits = _credits(clean)
     pairs = credits.select(F.explode(unordered_pairs(F.col("people"), "src", "dst")).alias("p")).select("p.*").distinct()
     nodes = credits.select(F.explode("people").alias("id")).distinct()
