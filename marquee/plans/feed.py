@@ -59,8 +59,10 @@ def annotate(updates: DataFrame) -> DataFrame:
 
 
 def valid_changes(updates: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Valid, cleaned messages; one per change_id when ``dedupe``."""
-    a = annotate(updates).where(F.col("reason").isNull())
+    """Valid, cleaned messages; one per change_id when ``dedupe``.  The
+    raw ``changed_at IS NOT NULL`` part of validity is applied first, where
+    the scan can use it."""
+    a = annotate(updates.where(F.col("changed_at").isNotNull())).where(F.col("reason").isNull())
     return drop_redelivered(a, "change_id") if dedupe else a
 
 
@@ -120,7 +122,9 @@ def catalog_change_merge(titles: DataFrame, updates: DataFrame) -> DataFrame:
 def catalog_as_of(titles: DataFrame, updates: DataFrame, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
     """The catalog as it stood at ``instant``: only valid changes made at or
     before it are applied, whenever they arrived."""
-    valid = valid_changes(updates).where(F.col("changed_at") <= F.lit(instant))
+    # Filtering the raw feed (copies are identical) lets the instant reach
+    # the Parquet scan as a pushed filter.
+    valid = valid_changes(updates.where(F.col("changed_at") <= F.lit(instant)))
     return merge_changes(clean_catalog(titles), valid)
 
 

@@ -43,3 +43,9 @@ def test_hot_key_aggregations_are_partial(spark, sf0001):
 def test_mode_table_is_broadcast(spark, sf0001):
     plan = _plan(Q.run_impute_duration(spark, sf0001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_as_of_instant_reaches_the_scan(spark, sf0001):
+    plan = _plan(feed.run_catalog_as_of(spark, sf0001))
+    pushed = [line for line in plan.split("\n") if "PushedFilters: [" in line and "changed_at" in line]
+    assert any("LessThanOrEqual(changed_at" in line for line in pushed)
