@@ -53,10 +53,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = materialize(_undirected(edges))
     for _ in range(max_rounds):
         e = materialize(_small_star(_large_star(e)))
-        # Converged when every edge points at a root: no edge's target has a
-        # parent of its own.
-        parents = e.select(F.col("u").alias("v")).distinct()
-        if e.join(parents, "v", "left_semi").limit(1).count() == 0:
+        # Converged when the edges are stars: every node has one parent, and
+        # no parent has a parent of its own.
+        parents = e.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+        if not parents.where("n > 1").isEmpty():
+            continue
+        if e.join(parents.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
