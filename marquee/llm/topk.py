@@ -39,7 +39,8 @@ class Ball:
             left = left[~near]
         balls = [Ball(vectors, p, vectors[p[0]]) for p in parts]
         few = np.concatenate(alone) if alone else self.rows[:0]
-        return balls + [Ball(vectors, p, vectors[p].mean(axis=0)) for p in np.array_split(few, -(-len(few) // LEAF)) if len(p)]
+        shared = [few[k : k + LEAF] for k in range(0, len(few), LEAF)]
+        return balls + [Ball(vectors, p, vectors[p].mean(axis=0)) for p in shared]
 
 
 def search_block(

@@ -5,7 +5,7 @@ character models, one of accepted and one of rejected URLs: smoothed Markov
 models that use two preceding characters where these were seen, and fall back
 to one or none.  They read host and path, in examples without what the rule
 itself names, or they would only learn the rules.  A URL is rejected if its log-likelihood difference, divided
-by its length, is lower than that of nearly all accepted examples.
+by its length, is nearer to the rejected examples'.
 
 URLs are folded to a small alphabet, so a model has at most ``SYMBOLS ** 3``
 entries however many URLs there are, and can be broadcast.  Everything is
@@ -106,8 +106,8 @@ def judge_urls(
     ratio of its characters; low is like rejected URLs).
 
     ``rules`` maps ``host/path`` to accept or reject.  URLs without a rule are
-    rejected below the score that only a share ``lost`` of accepted examples
-    has.  Without examples of both kinds, and for a missing or empty URL,
+    rejected below the middle between the score that a share ``lost`` of
+    accepted examples stays under and the one that as many rejected ones exceed.  Without examples of both kinds, and for a missing or empty URL,
     nothing is rejected.  A text without ``://`` has no host and no path.
     """
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"))
@@ -120,9 +120,8 @@ def judge_urls(
     model = F.broadcast(store(spelling_model(pages.sparkSession, grams)))
     about = [F.first(c).alias(c) for c in ("page_id", "host", "path", "rule", "accept")]
     scored = store(grams.join(model, "code", "left").groupBy("row").agg(*about, F.avg("ratio").alias("score")))
-    examples = scored.agg(
-        F.percentile_approx(F.when(F.col("accept"), F.col("score")), lost, 10_000), F.count_if(~F.col("accept"))
-    ).first()
-    limit = examples[0] if examples[1] else None
+    edge = lambda kind, share: F.percentile_approx(F.when(kind, F.col("score")), share, 10_000)
+    worst_good, best_bad = scored.agg(edge(F.col("accept"), lost), edge(~F.col("accept"), 1 - lost)).first()
+    limit = None if worst_good is None or best_bad is None else (worst_good + best_bad) / 2
     unlike = F.coalesce(F.col("score") < F.lit(limit).cast("double"), F.lit(False))
     return scored.select("page_id", "host", "path", "rule", F.coalesce("accept", ~unlike).alias("accept"), "score")
