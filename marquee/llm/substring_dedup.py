@@ -187,7 +187,7 @@ def _verdicts(part: pd.DataFrame) -> dict[int, int]:
 
 
 def remove_repeated_strings(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, partitions: int | None = None
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100, chunk_bytes: int = 2 << 20
 ) -> DataFrame:
     """For each row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     removed) and ``kept`` (the other bytes).
@@ -196,18 +196,20 @@ def remove_repeated_strings(
     starts earlier: in a document of a smaller id, or before in the same one.
     Strings don't cross documents and are judged on the whole input.
     ``doc_id`` is an integer; rows without one come first, and rows that share
-    an id follow each other by text.  A missing text is empty.
+    an id follow each other by text.  A missing text is empty.  A task holds
+    one chunk of about ``chunk_bytes`` at a time, or one longer document.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks, buckets = 8 * n, 2 * n
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    chunks = 1 + size // chunk_bytes
+    buckets = 1 + chunks // 4
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(doc_id)), F.lit(chunks)).cast("int").alias("chunk"),
         F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("key"),
         F.col(doc_id).isNull().alias("no_id"),
         F.col(text).alias("text"),
-    ).repartition(n, "chunk")
+    ).repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "chunk")
 
     def cells(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         c = Chunk(rows, length)

@@ -146,6 +146,6 @@ def test_repeated_strings_equal_brute_force(spark):
     docs += [(5000, "ab" * 300), (5001, "a" * 500), (5002, "a" * 99), (5003, "a" * 100), (5004, None), (5005, "")]
     docs += [(7, docs[0][1]), (8, shared[0]), (8, shared[0]), (8, shared[1]), (None, shared[2] * 2), (-4, shared[3])]
     table = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, chunk int")
-    got = substring_dedup.remove_repeated_strings(table, length=100).collect()
+    got = substring_dedup.remove_repeated_strings(table, length=100, chunk_bytes=9000).collect()
     assert Counter((*r[:4], bytes(r[4])) for r in got) == brute_repeats(docs, 100)
     assert substring_dedup.remove_repeated_strings(table.limit(0)).count() == 0
