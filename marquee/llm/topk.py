@@ -77,7 +77,7 @@ def search_block(
 
 
 def top_k_products(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, query_block: int = 4096, vector_block: int = 16384
+    queries: DataFrame, vectors: DataFrame, k: int = 10, query_block: int = 4096, vector_block: int = 4096
 ) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's
     ``k`` highest inner products, all if there are fewer; ties go to smaller
