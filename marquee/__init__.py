@@ -12,4 +12,4 @@ The package is layered:
 * ``streaming``  - Structured Streaming jobs over the catalog change feed.
 """
 
-__version__ = "0.1.2"
+__version__ = "0.2.0"

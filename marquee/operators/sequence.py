@@ -8,12 +8,9 @@ partitions, and stitch the chunk boundaries together through a small
 per-chunk summary table (one row per key and chunk), so no task ever sees
 more than one chunk of one key.
 
-Two chunkings are offered.  ``"time"`` buckets by a fixed span of the
-timestamp (one shuffle; a hot key is split as long as its rows spread over
-time).  ``"range"`` range-partitions the rows by ``(key, ts, tiebreak)``
-and uses the partition number as the chunk: the partitioner's sampled
-bounds cut a hot key into pieces of bounded size however its rows fall in
-time, at the cost of a sampling pass and one more shuffle.
+A chunk is a fixed span of time, so it depends on the row alone and every
+part of the plan puts a row into the same chunk.  Use a shorter span where one
+key has very many rows within an hour.
 """
 
 from __future__ import annotations
@@ -28,15 +25,6 @@ def _chunk(ts: str, chunk_micros: int) -> Column:
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_micros))
 
 
-def _with_chunks(df: DataFrame, key: str, ts: str, tiebreak: str, chunking: str, chunk_micros: int) -> DataFrame:
-    if chunking == "time":
-        return df.withColumn("_chunk", _chunk(ts, chunk_micros))
-    if chunking == "range":
-        ranged = df.repartitionByRange(F.col(key), F.col(ts), F.col(tiebreak))
-        return ranged.withColumn("_chunk", F.spark_partition_id().cast("long"))
-    raise ValueError(f"unknown chunking {chunking!r}")
-
-
 def next_in_key(
     df: DataFrame,
     key: str,
@@ -44,11 +32,10 @@ def next_in_key(
     tiebreak: str,
     out: str = "next_ts",
     chunk_micros: int = HOUR_MICROS,
-    chunking: str = "range",
 ) -> DataFrame:
     """Add ``out``: the ``ts`` of the next row of the same key in
     ``(ts, tiebreak)`` order, NULL for the last row.  ``ts`` must not be NULL."""
-    c = _with_chunks(df, key, ts, tiebreak, chunking, chunk_micros)
+    c = df.withColumn("_chunk", _chunk(ts, chunk_micros))
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(ts), F.col(tiebreak))
     inner = c.withColumn("_next_in", F.lead(F.col(ts)).over(w))
     firsts = c.groupBy(key, "_chunk").agg(F.min(F.col(ts)).alias("_first"))
@@ -69,12 +56,11 @@ def sessionize(
     gap_micros: int,
     out: str = "session_start",
     chunk_micros: int = HOUR_MICROS,
-    chunking: str = "range",
 ) -> DataFrame:
     """Add ``out``: the start time of the row's session, where a session is
     a maximal run of rows of one key in which each follows the previous by
     at most ``gap_micros``.  ``ts`` must not be NULL."""
-    c = _with_chunks(df, key, ts, tiebreak, chunking, chunk_micros)
+    c = df.withColumn("_chunk", _chunk(ts, chunk_micros))
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(ts), F.col(tiebreak))
     c = c.withColumn("_prev_in", F.lag(F.col(ts)).over(w))
     wc = Window.partitionBy(key).orderBy("_chunk")

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.functions.text import first_int
 from marquee.operators.relational import group_mode, impute_group_mode, one_per_key
@@ -53,10 +54,17 @@ def curated_catalog(clean: DataFrame) -> DataFrame:
     )
 
 
-def register_external(spark: SparkSession, name: str, path: str, source: str = "parquet") -> DataFrame:
-    """Expose files as a queryable table without copying them."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=path, source=source)
+def register_external(
+    spark: SparkSession, name: str, path: str, source: str = "parquet", schema: StructType | None = None, **options: str
+) -> DataFrame:
+    """Expose files as a queryable table without copying them, for CSV with a
+    declared ``schema`` and reader options.  An external table of that name is
+    replaced, which leaves its files alone; any other table is refused."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    return spark.catalog.createTable(name, path=path, source=source, schema=schema, **options)
 
 
 def load_table(df: DataFrame, name: str, warehouse_dir: str) -> DataFrame:

@@ -138,8 +138,8 @@ def title_history(updates: DataFrame) -> DataFrame:
     """Versioned history: one row per valid change with its validity
     interval [valid_from, valid_to) and whether it is the current version.
 
-    The next change of a title is found chunk by chunk over range
-    partitions of (title, time), so a title with a large share of all
+    The next change of a title is found chunk by chunk over spans of
+    time, so a title with a large share of all
     changes is still spread over many tasks.
     """
     v = valid_changes(updates)

@@ -29,7 +29,7 @@ from marquee.sources.tables import CATALOG_COLUMNS
 # an unquoted run without commas.  Possessive quantifiers keep the regex
 # engine from recursing per character on long fields.
 FIELD_PATTERN = '("(?:[^"]++|"")*+"|[^,]*+),'
-INT_PATTERN = "^[+-]?[0-9]+$"
+INT_PATTERN = "\\A[+-]?[0-9]+\\z"
 BLOCK_LINES = 100_000
 
 
@@ -43,7 +43,7 @@ def reassemble_records(lines: DataFrame, block: int = BLOCK_LINES) -> DataFrame:
     Returns ``(file_name, line_no, is_header, record)`` with ``line_no`` the
     record's first line and ``record`` its lines joined by line feeds.
     """
-    text = F.regexp_replace(F.col("text"), "\r$", "")
+    text = F.regexp_replace(F.col("text"), "\r\\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     base = lines.select("file_name", "line_no", text.alias("t")).withColumn("q", _quote_count(F.col("t")))
     scanned = prefix_sum_by_key(base, "file_name", "line_no", "q", "q_before", block, inclusive=False)

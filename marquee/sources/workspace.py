@@ -36,10 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for one job's outputs, keyed by the job and its inputs so that
-    reruns on the same inputs land in the same place."""
+    """A folder for one job's outputs and progress, keyed by the job and its
+    inputs.  It lies in the configured ``spark.checkpoint.dir`` itself, not in
+    the session's own part of it, so a later session goes on where this one
+    stopped."""
     from marquee import __version__
 
     key = hashlib.sha1("\x00".join((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
-    base = shared_dir(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
     return os.path.join(base, "marquee-jobs", job, key)

@@ -28,18 +28,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.plans.feed import DELETE, UPSERT, annotate
+from marquee.plans.feed import UPSERT, annotate
 from marquee.sources.tables import CATALOG_COLUMNS, UPDATES_SCHEMA
 
 STATE_COLUMNS = ["changed_at", "change_id", "op_norm"] + [c for c in CATALOG_COLUMNS if c != "show_id"]
 
 
 def latest_changes_stream(updates_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the latest valid change per show_id, after
-    redelivered change_ids are skipped."""
-    from marquee.streaming.feed_monitors import deduplicated
-
-    valid = annotate(deduplicated(updates_stream)).where(F.col("reason").isNull())
+    """Streaming aggregate: the latest valid change per show_id.  Copies of a
+    change don't alter the maximum."""
+    valid = annotate(updates_stream).where(F.col("reason").isNull())
     return valid.groupBy("show_id").agg(F.max(F.struct(*[F.col(c) for c in STATE_COLUMNS])).alias("latest"))
 
 
@@ -139,8 +137,3 @@ def current_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
         F.col("l.change_id").alias("last_change_id"),
         F.col("l.changed_at").alias("last_changed_at"),
     )
-
-
-def deleted_titles(spark: SparkSession, table_dir: str) -> DataFrame:
-    """show_ids whose latest applied change is a delete."""
-    return _latest_rows(spark, table_dir).where(F.col("l.op_norm") == DELETE).select("show_id")

@@ -1,10 +1,9 @@
 """Streaming monitors of the change feed: late arrivals and hourly volume.
 
-Copies of a message are identical, including ``received_at``, and the feed
-arrives in ``received_at`` order, so de-duplication by change_id keeps
-bounded state with a watermark on ``received_at``.  Lateness is measured on
-``changed_at`` with no watermark at all: no change is ever dropped for
-being late.
+Files may be read in any order, so no watermark is used: it would discard
+messages of files that come late.  Counting streams therefore remember every
+change_id they have counted (one small state row a change, spread over the
+state store); late messages are de-duplicated when their table is read.
 """
 
 from __future__ import annotations
@@ -19,21 +18,17 @@ from marquee.functions.text import blank_to_null
 from marquee.plans.feed import DELETE, LATE_AFTER_HOURS, UPSERT, annotate
 from marquee.sources.tables import UPDATES_SCHEMA
 
-DEDUP_WATERMARK = "1 hour"
-
-
 def deduplicated(updates_stream: DataFrame) -> DataFrame:
-    """One row per change_id, with state bounded by a received_at watermark."""
-    return updates_stream.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["change_id"])
+    """One row per change_id, however far apart its copies arrive."""
+    return updates_stream.dropDuplicates(["change_id"])
 
 
 def late_changes_stream(updates_stream: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Stateless filter after de-duplication: messages that arrived more
-    than ``hours`` after they were made."""
+    """Stateless filter: messages, copies included, that arrived more than
+    ``hours`` after they were made."""
     delay = hours_between(F.col("received_at"), F.col("changed_at"))
     late = updates_stream.where(F.col("changed_at").isNotNull() & (delay > F.lit(float(hours))))
-    # Filtering first keeps only late messages in the de-duplication state.
-    return deduplicated(late).select(
+    return late.select(
         "change_id", blank_to_null("show_id").alias("show_id"), "changed_at", "received_at", delay.alias("delay_hours")
     )
 
@@ -106,7 +101,8 @@ HOURLY_LOG_SCHEMA = "window_start timestamp, show_id string, upserts bigint, del
 
 
 def late_changes_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(out_dir, "late_changes"))
+    """Late messages, one for each change_id."""
+    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(out_dir, "late_changes")).dropDuplicates(["change_id"])
 
 
 def hourly_volume_table(spark: SparkSession, out_dir: str) -> DataFrame:

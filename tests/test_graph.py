@@ -123,3 +123,24 @@ def test_title_duplicate_groups(spark, odd):
     expected = {n: (c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2}
     got = {r.show_id: (r.group_id, r.group_size) for r in title_duplicate_groups(clean).collect()}
     assert got == expected
+
+
+def test_components_of_graphs_that_stars_reach_late(spark):
+    """The five-node chain that first looks settled, and many small graphs."""
+    rng = random.Random(11)
+    graphs = [[("A", "D"), ("C", "D"), ("C", "E"), ("B", "E")]]
+    graphs += [[tuple(rng.sample("ABCDEFGHIJ", 2)) for _ in range(rng.randint(1, 9))] for _ in range(300)]
+    edges = [(f"{k:03d}{a}", f"{k:03d}{b}") for k, g in enumerate(graphs) for a, b in g]
+    parent = {x: x for e in edges for x in e}
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        a, b = sorted((root(a), root(b)))
+        parent[b] = a
+    nodes = spark.createDataFrame([(x,) for x in parent], "id string")
+    got = connected_components(nodes, spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert len(got) == len(parent) and {r["id"]: r["component"] for r in got} == {x: root(x) for x in parent}

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from marquee.sources.raw_csv import catalog_csv_ingest, catalog_csv_rejects
+from marquee.sources.raw_csv import catalog_csv_ingest, catalog_csv_rejects, parse_records, reassemble_records
 from marquee.sources.tables import CSV_LINES_SCHEMA, read_catalog_lines
 
 HEADER = "show_id,type,title,director,cast,country,date_added,release_year,rating,duration,listed_in,description"
@@ -141,3 +141,13 @@ def test_block_boundaries_do_not_matter(spark):
     small = raw_csv.parse_records(raw_csv.reassemble_records(lines, block=3))
     got = {(r.file_name, r.line_no): tuple(r)[:14] for r in small.collect()}
     assert got == expected and len(got) == 40
+
+
+def test_only_one_final_carriage_return_is_dropped(spark):
+    """Made-up lines: two carriage returns at the end, and a year followed by a
+    line feed inside its quotes."""
+    lines = ["header", "s1,Movie,T\r\r", 's2,Movie,T,d,c,x,a,"2020', '",R,D,L,X']
+    table = spark.createDataFrame([("f", k + 1, t) for k, t in enumerate(lines)], "file_name string, line_no int, text string")
+    got = {r["show_id"]: r for r in parse_records(reassemble_records(table)).collect()}
+    assert got["s1"]["title"] == "T\r"
+    assert got["s2"]["release_year"] is None and got["s2"]["reason"] == "bad_release_year"

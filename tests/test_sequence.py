@@ -24,34 +24,33 @@ def _events(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "k string, ts timestamp, id long")
 
 
-CHUNKINGS = [("time", 60_000_000), ("time", 3_600_000_000), ("time", 10**15), ("range", 0)]
+CHUNKS = [60_000_000, 3_600_000_000, 10**15]
 
 
-@pytest.mark.parametrize("chunking,chunk", CHUNKINGS)
-def test_next_in_key(spark, chunking, chunk):
+@pytest.mark.parametrize("chunk", CHUNKS)
+def test_next_in_key(spark, chunk):
     df = _events(spark)
     w = Window.partitionBy("k").orderBy("ts", "id")
     expected = df.withColumn("next_ts", F.lead("ts").over(w)).collect()
-    got = next_in_key(df, "k", "ts", "id", chunk_micros=chunk, chunking=chunking).select("k", "ts", "id", "next_ts").collect()
+    got = next_in_key(df, "k", "ts", "id", chunk_micros=chunk).select("k", "ts", "id", "next_ts").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
-def test_range_chunks_split_a_hot_key(spark):
-    from marquee.operators.sequence import _with_chunks
+def test_a_million_changes_with_a_hot_key(spark):
+    """Every row comes back once, with the next row a plain window finds."""
+    rows = spark.range(1_000_000).select(
+        F.when(F.col("id") % 10 == 0, F.lit(0)).otherwise(F.xxhash64("id") % 50_000).alias("k"),
+        F.timestamp_seconds(1_640_000_000 + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(7_776_000))).alias("ts"),
+        "id",
+    )
+    digest = lambda df: df.agg(F.count("id"), F.sum(F.xxhash64("k", "ts", "id", "next_ts").cast("decimal(38,0)"))).first()
+    plain = rows.withColumn("next_ts", F.lead("ts").over(Window.partitionBy("k").orderBy("ts", "id")))
+    assert digest(next_in_key(rows, "k", "ts", "id")) == digest(plain)
+    assert sessionize(rows, "k", "ts", "id", GAP).count() == 1_000_000
 
-    df = _events(spark, n=2000)
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        chunks = _with_chunks(df, "k", "ts", "id", "range", 0).where("k = 'hot'").select("_chunk").distinct().count()
-    finally:
-        spark.conf.set(key, old)
-    assert chunks > 1
 
-
-@pytest.mark.parametrize("chunking,chunk", CHUNKINGS)
-def test_sessionize(spark, chunking, chunk):
+@pytest.mark.parametrize("chunk", CHUNKS)
+def test_sessionize(spark, chunk):
     df = _events(spark)
     rows = sorted(df.collect(), key=lambda r: (r.k, r.ts, r.id))
     expected = {}
@@ -61,7 +60,7 @@ def test_sessionize(spark, chunking, chunk):
             start = r.ts
         expected[r.id] = start
         prev_key, prev_ts = r.k, r.ts
-    got = {r.id: r.session_start for r in sessionize(df, "k", "ts", "id", GAP, chunk_micros=chunk, chunking=chunking).collect()}
+    got = {r.id: r.session_start for r in sessionize(df, "k", "ts", "id", GAP, chunk_micros=chunk).collect()}
     assert got == expected
 
 

@@ -27,6 +27,16 @@ def _split_feed(tables_dir: str, parts: int) -> list[str]:
     return paths
 
 
+def _one_file_a_batch_newest_first(paths: list[str]) -> str:
+    """A folder whose files are read in the reverse of their arrival."""
+    folder = tempfile.mkdtemp(prefix="feed-reversed-")
+    for k, p in enumerate(reversed(paths)):
+        target = os.path.join(folder, os.path.basename(p))
+        pq.write_table(pq.read_table(p), target)
+        os.utime(target, (1_700_000_000 + k, 1_700_000_000 + k))
+    return folder
+
+
 def _expected_current(spark, tables_dir):
     from pyspark.sql import functions as F
 
@@ -82,3 +92,19 @@ def test_title_activity_stream_in_small_batches(spark, sf001):
     feed_monitors.run_title_activity_stream(spark, os.path.dirname(paths[0]), out, max_files_per_trigger=1)
     got = feed.new_titles(feed_monitors.title_activity_table(spark, out), read_titles(spark, sf001))
     assert_same_bag(got.collect(), feed.new_titles_from_feed(read_titles(spark, sf001), read_title_updates(spark, sf001)).collect())
+
+
+def test_no_stream_loses_rows_of_files_out_of_order(spark, sf001):
+    from marquee.sources.tables import read_titles
+
+    source = _one_file_a_batch_newest_first(_split_feed(sf001, 4))
+    out = tempfile.mkdtemp(prefix="reversed-")
+    updates = read_title_updates(spark, sf001)
+    feed_monitors.run_monitors(spark, source, out, max_files_per_trigger=1)
+    feed_monitors.run_title_activity_stream(spark, source, out, max_files_per_trigger=1)
+    catalog_upserts.run_upsert_stream(spark, source, f"{out}/t", f"{out}/c", max_files_per_trigger=1)
+    assert_same_bag(feed_monitors.late_changes_table(spark, out).collect(), feed.late_changes(updates).collect())
+    assert_same_bag(feed_monitors.hourly_volume_table(spark, out).collect(), feed.change_volume_hourly(updates).collect())
+    assert_same_bag(catalog_upserts.current_catalog(spark, f"{out}/t").collect(), _expected_current(spark, sf001).collect())
+    got = feed.new_titles(feed_monitors.title_activity_table(spark, out), read_titles(spark, sf001))
+    assert_same_bag(got.collect(), feed.new_titles_from_feed(read_titles(spark, sf001), updates).collect())
