@@ -46,7 +46,7 @@ def held_out(doc_id: Column) -> Column:
 def fit_toxicity(spark: SparkSession, tables: str):
     """A tagger trained on the labelled documents that aren't held out."""
     labels = read(spark, tables, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return train_tagger(read(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return train_tagger(read(spark, tables, "documents"), labels)
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -219,29 +219,36 @@ def _fit_curve(inputs: np.ndarray, toxic: np.ndarray, share: float) -> tuple[flo
 
 
 def train_tagger(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     toxic: str = "toxic",
-    max_examples: int = 6000,
+    max_examples: int = 4000,
     least: int = 3,
     ratio: float = 8.0,
     rounds: int = 60,
 ) -> Tagger:
-    """Fit a tagger to documents labelled 0 or 1; rows with another or no label
-    are left out.
+    """Fit a tagger to ``docs`` that ``labels`` (an id and 0 or 1) marks; rows
+    with another or no label, or no id, are left out.
 
-    At most ``max_examples`` documents are used, half of them toxic if there
-    are so many, chosen by a hash of their text, and of copies one.  Two thirds
+    At most ``max_examples`` labels are used, half of each kind, chosen by a
+    hash of their id before any text is read, and of copies one.  Two thirds
     train the field and one third the curve from marginals to scores.  Without
     toxic examples every document scores near 0.
     """
-    rows = examples.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    marked = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
     if not sizes.get(1):
         return Tagger()
-    part = lambda y: rows.where(F.col("toxic") == y).orderBy(F.xxhash64("text")).limit(max_examples // 2)
-    chosen = [(r["text"], y) for y in (0, 1) for r in part(y).toLocalIterator()]
-    texts = [[w.decode("latin-1") for w in fold_words(t)] for t, _ in chosen]
+    part = lambda y: marked.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples // 2)
+    few = F.broadcast(part(0).unionByName(part(1)))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(few, "doc_id")
+    chosen = sorted(((r["text"] or "", r["toxic"]) for r in rows.collect()), key=lambda x: zlib.crc32(x[0].encode("utf-8", "replace")))
+    if not any(y for _, y in chosen):
+        return Tagger()
+    pool: dict[str, str] = {}  # equal words are one object
+    texts = [[pool.setdefault(w, w) for w in (x.decode("latin-1") for x in fold_words(t))] for t, _ in chosen]
     alone = _without_copies(texts)
     chosen, texts = [chosen[k] for k in alone], [texts[k] for k in alone]
     labels = np.array([y for _, y in chosen])

@@ -108,7 +108,8 @@ def test_toxic_words_are_learnt_from_document_labels(spark):
     rows = [doc(k % 4 == 0) for k in range(800)] + [("x", None, "own"), (None, 1, "own"), ("", 0, "own")]
     rows = [(t, None if y is None else int(y), o) for t, y, o in rows]
     table = spark.createDataFrame(rows, "text string, toxic int, score string")
-    tagger = toxicity.train_tagger(table.limit(500))
+    marked = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "doc_id long, text string, toxic int, score string")
+    tagger = toxicity.train_tagger(marked, marked.select("doc_id", "toxic"))
     new = spark.createDataFrame([(t, int(y), o) for t, y, o in (doc(k % 2 == 0) for k in range(200))], table.schema)
     got = toxicity.tag_toxicity(new, tagger, out="score").collect()
     assert sum((r["score"]["score"] >= 0.3) == (r["toxic"] == 1) for r in got) >= 196
@@ -141,8 +142,8 @@ def test_forward_backward_equals_enumeration():
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark):
-    table = spark.createDataFrame([("a b", 0), ("c", None)], "text string, toxic int")
-    got = toxicity.tag_toxicity(table, toxicity.train_tagger(table)).collect()
+    table = spark.createDataFrame([(1, "a b", 0), (2, "c", None)], "doc_id long, text string, toxic int")
+    got = toxicity.tag_toxicity(table, toxicity.train_tagger(table, table)).collect()
     assert all(r["toxicity"]["score"] < 0.01 for r in got)
 
 
