@@ -26,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
 
     p = sub.add_parser("reports", help="write every catalog report, one folder each")
     p.add_argument("--titles", required=True)
+    p.add_argument("--titles-format", choices=["parquet", "csv"], default="parquet")
     p.add_argument("--guide", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--work", required=True)
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "reports":
         from marquee.plans.jobs import catalog_reports_run
 
-        catalog_reports_run(spark, args.titles, args.guide, args.out, args.work).show(truncate=False)
+        catalog_reports_run(spark, args.titles, args.guide, args.out, args.work, args.titles_format).show(truncate=False)
     elif args.command == "merge":
         from marquee.plans.feed import merge_job
         from marquee.sources.tables import CATALOG_SCHEMA, UPDATES_SCHEMA

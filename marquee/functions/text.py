@@ -32,6 +32,12 @@ def strip_ascii_ws(c) -> Column:
     return F.btrim(_col(c), F.lit(ASCII_WS))
 
 
+def simple_lower(c) -> Column:
+    """Lower case, one character for one (so a dotted capital I is a plain i,
+    and sigma has one form)."""
+    return F.lower(F.translate(_col(c), "\u0130\u03a3", "i\u03c3"))
+
+
 def split_after_comma(c) -> Column:
     """Split at each comma, dropping ASCII white space that follows the comma.
 

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marquee.functions.numbers import pct_of
 
@@ -145,12 +144,14 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
     """One row: ``total_rows``, ``duplicate_rows`` (total minus distinct
     whole rows, NULLs equal) and ``duplicate_keys`` (total minus distinct
-    ``key`` values, NULL counted once).  Nothing is removed."""
+    ``key`` values, NULL counted once).  Nothing is removed.
+
+    Keys are counted on their own: two distinct counts in one aggregation
+    would shuffle every row twice."""
+    keys = df.select(key).distinct().agg(F.count(F.lit(1))).scalar()
     agg = df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        distinct_rows_count(df.columns).alias("_rows"),
-        F.count_distinct(F.struct(F.col(key))).alias("_keys"),
-    )
+        F.count(F.lit(1)).alias("total_rows"), F.count_distinct(row_digest(df.columns)).alias("_rows")
+    ).withColumn("_keys", keys)
     return agg.select(
         F.col("total_rows").cast("long"),
         (F.col("total_rows") - F.col("_rows")).cast("long").alias("duplicate_rows"),
@@ -158,16 +159,10 @@ def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> list[Column]:
-    """Aggregate expressions counting NULLs per column (for one ``agg``)."""
-    columns = list(columns or df.columns)
-    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-
-
-def distinct_rows_count(columns: Sequence[str]) -> Column:
-    """Number of distinct whole rows, NULLs comparing equal (a struct of the
-    columns is never NULL, so rows with NULL fields are counted)."""
-    return F.count_distinct(F.struct(*[F.col(c) for c in columns]))
+def row_digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for a whole row: equal rows, NULLs included, have
+    equal digests.  Comparing digests spares a shuffle the long texts."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)).cast("binary"), 256))
 
 
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
@@ -181,11 +176,3 @@ def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None,
     agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(c) for c in columns])
     rows = [F.struct(F.lit(c).alias("column"), F.col(c).cast("long").alias("approx_distinct")) for c in columns]
     return agg.select(F.inline(F.array(*rows)))
-
-
-def metric_rows_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("column", T.StringType()),
-        T.StructField("null_count", T.LongType()),
-        T.StructField("null_pct", T.DoubleType()),
-    ])

@@ -113,10 +113,9 @@ def merge_changes(snapshot_clean: DataFrame, valid: DataFrame) -> DataFrame:
 def catalog_change_merge(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """The current catalog: the snapshot with the change feed applied.
 
-    Redelivered messages are dropped first (one row per change_id, reduced
-    map-side); the deciding-change maximum would ignore them anyway, so the
-    result does not depend on the copies."""
-    return merge_changes(clean_catalog(titles), valid_changes(updates))
+    Redelivered messages need no step of their own: the deciding change is a
+    maximum, which copies cannot alter."""
+    return merge_changes(clean_catalog(titles), valid_changes(updates, dedupe=False))
 
 
 def catalog_as_of(titles: DataFrame, updates: DataFrame, instant: dt.datetime = AS_OF_INSTANT) -> DataFrame:
@@ -124,7 +123,7 @@ def catalog_as_of(titles: DataFrame, updates: DataFrame, instant: dt.datetime =
     before it are applied, whenever they arrived."""
     # Filtering the raw feed (copies are identical) lets the instant reach
     # the Parquet scan as a pushed filter.
-    valid = valid_changes(updates.where(F.col("changed_at") <= F.lit(instant)))
+    valid = valid_changes(updates.where(F.col("changed_at") <= F.lit(instant)), dedupe=False)
     return merge_changes(clean_catalog(titles), valid)
 
 

@@ -86,11 +86,16 @@ def _duration_trend(clean: DataFrame, type_value: str, mean_col: str, median_col
         "genre",
         keep=["year_added", "show_id", "duration_num"],
     )
-    return exploded.groupBy("year_added", "genre").agg(
-        F.count_distinct("show_id").cast("long").alias("titles"),
+    # Distinct titles are counted apart: in one aggregation with the median,
+    # Spark would keep a quantile sketch for every single title.
+    titles = entities_by(exploded, ["year_added", "genre"], "show_id", "titles")
+    lengths = exploded.groupBy("year_added", "genre").agg(
         F.round(F.avg("duration_num"), 1).alias(mean_col),
         F.percentile_approx("duration_num", 0.5, TREND_MEDIAN_ACCURACY).cast("int").alias(median_col),
-    ).select(F.col("year_added").cast("int"), "genre", "titles", mean_col, median_col)
+    )
+    return lengths.join(titles, ["year_added", "genre"]).select(
+        F.col("year_added").cast("int"), "genre", F.col("titles").cast("long"), mean_col, median_col
+    )
 
 
 def movie_duration_trends(clean: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans import countries, durations, genres, profiling, ratings
@@ -44,6 +44,21 @@ TREND_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+#: Row order of report files: column and whether it ascends.
+REPORT_ORDER: dict[str, dict[str, bool]] = {
+    "country_contribution": {"total_titles": False, "country": True},
+    "country_by_type": {"total_titles": False, "country": True, "type": True},
+    "yearly_genre_prevalence": {"year_added": True, "rank": True},
+    "movie_duration_trends": {"year_added": True, "titles": False, "genre": True},
+    "tv_duration_trends": {"year_added": True, "titles": False, "genre": True},
+}
+
+
+def report_order(name: str) -> list[Column]:
+    """Sort columns of the report ``name``; none if its order is free."""
+    return [F.col(c).asc() if up else F.col(c).desc() for c, up in REPORT_ORDER.get(name, {}).items()]
+
+
 def read_report(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written report back with the schema of the DataFrame it came
     from."""
@@ -52,13 +67,13 @@ def read_report(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 def write_reports(clean: DataFrame, reports: dict[str, Callable[[DataFrame], DataFrame]], out_dir: str) -> dict[str, DataFrame]:
     """Write each report to ``out_dir/<name>`` as one headed CSV file,
-    replacing earlier output; returns the report DataFrames."""
-    built = {}
+    replacing earlier output; returns the written reports."""
+    written = {}
     for name, build in reports.items():
-        df = build(clean)
-        csv_sink_single(df, os.path.join(out_dir, name), mode="overwrite")
-        built[name] = df
-    return built
+        df, path = build(clean), os.path.join(out_dir, name)
+        csv_sink_single(df, path, report_order(name), mode="overwrite")
+        written[name] = read_report(clean.sparkSession, path, df)
+    return written
 
 
 def catalog_profile_job(spark: SparkSession, titles: DataFrame, out_dir: str) -> DataFrame:
@@ -77,12 +92,8 @@ def genre_duration_trend_job(spark: SparkSession, titles: DataFrame, out_dir: st
 def duration_imputation_job(spark: SparkSession, titles: DataFrame, out_dir: str) -> DataFrame:
     """Fill missing durations with the type mode, write the imputation audit
     and the duration summary as headed CSV; returns the summary."""
-    clean = clean_catalog(titles)
-    audit = durations.imputation_audit(clean)
-    summary = durations.duration_summary(clean)
-    csv_sink_single(audit, os.path.join(out_dir, "imputation_audit"), mode="overwrite")
-    csv_sink_single(summary, os.path.join(out_dir, "duration_summary"), mode="overwrite")
-    return summary
+    reports = {"imputation_audit": durations.imputation_audit, "duration_summary": durations.duration_summary}
+    return write_reports(clean_catalog(titles), reports, out_dir)["duration_summary"]
 
 
 def country_contribution_job(spark: SparkSession, titles: DataFrame, out_dir: str) -> DataFrame:
@@ -90,10 +101,10 @@ def country_contribution_job(spark: SparkSession, titles: DataFrame, out_dir: st
     number of part files); returns the country totals."""
     clean = clean_catalog(titles)
     totals = countries.country_contribution(clean)
-    by_type = countries.country_by_type(clean)
-    csv_sink(totals, os.path.join(out_dir, "country_contribution"), mode="overwrite")
-    csv_sink(by_type, os.path.join(out_dir, "country_by_type"), mode="overwrite")
-    return totals
+    reports = {"country_contribution": totals, "country_by_type": countries.country_by_type(clean)}
+    for name, report in reports.items():
+        csv_sink(report.orderBy(*report_order(name)), os.path.join(out_dir, name), mode="overwrite")
+    return read_report(spark, os.path.join(out_dir, "country_contribution"), totals)
 
 
 def all_reports(guide: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]:
@@ -116,9 +127,12 @@ def all_reports(guide: DataFrame) -> dict[str, Callable[[DataFrame], DataFrame]]
     return reports
 
 
-def catalog_reports_run(spark: SparkSession, titles_path: str, guide_path: str, out_dir: str, work_dir: str) -> DataFrame:
+def catalog_reports_run(
+    spark: SparkSession, titles_path: str, guide_path: str, out_dir: str, work_dir: str, titles_format: str = "parquet"
+) -> DataFrame:
     """Read the raw catalog once, write every report into its own folder
-    under ``out_dir`` and return ``(report, rows)``.
+    under ``out_dir`` and return ``(report, rows)``.  The catalog is Parquet,
+    or headed CSV if ``titles_format`` is ``csv``.
 
     Both inputs are resolved before anything is written, so a missing input
     fails the run without partial output.  Each report folder is replaced
@@ -126,7 +140,7 @@ def catalog_reports_run(spark: SparkSession, titles_path: str, guide_path: str,
     """
     from marquee.sources.tables import CATALOG_SCHEMA, RATING_GUIDE_SCHEMA
 
-    raw = spark.read.parquet(titles_path)
+    raw = csv_scan(spark, titles_path, CATALOG_SCHEMA) if titles_format == "csv" else spark.read.parquet(titles_path)
     guide_raw = spark.read.parquet(guide_path)
     titles = raw.select(*[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMA.fields])
     guide = guide_raw.select(*[F.col(f.name).cast(f.dataType) for f in RATING_GUIDE_SCHEMA.fields])
@@ -139,7 +153,7 @@ def catalog_reports_run(spark: SparkSession, titles_path: str, guide_path: str,
         # report costs one action.
         seen = Observation(name)
         report = build(clean).observe(seen, F.count(F.lit(1)).alias("rows"))
-        csv_sink_single(report, os.path.join(out_dir, name), mode="overwrite")
+        csv_sink_single(report, os.path.join(out_dir, name), report_order(name), mode="overwrite")
         listing.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(listing, "report string, rows bigint")
 

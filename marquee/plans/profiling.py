@@ -156,8 +156,7 @@ def data_quality_summary(clean: DataFrame) -> DataFrame:
     ``TOTAL_ROWS``, ``EXACT_DUPLICATE_ROWS`` and ``DUPLICATE_SHOW_ID`` (with
     a NULL percentage).  Duplicates are counted, never removed.
 
-    One aggregation computes every figure; the two distinct counts share a
-    single shuffle.
+    Rows are compared by digest, so only 32 bytes of each are shuffled.
     """
     valid = valid_titles(clean).select(*CATALOG_COLUMNS)
     dups = duplicate_counts(valid, "show_id")

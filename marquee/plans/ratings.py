@@ -46,7 +46,8 @@ RATING_DISTRIBUTION_SQL = (
 )
 
 
-def _with_audience(rows: DataFrame, guide: DataFrame) -> DataFrame:
+def with_audience(rows: DataFrame, guide: DataFrame) -> DataFrame:
+    """Add the ``audience`` band that the rating guide gives each rating."""
     bands = broadcast_if_small(guide.select("rating", F.col("audience").alias("_aud")))
     return rows.join(bands, "rating", "left").withColumn("audience", F.coalesce(F.col("_aud"), F.lit(UNMATCHED)))
 
@@ -55,7 +56,7 @@ def audience_share(clean: DataFrame, guide: DataFrame) -> DataFrame:
     """Rows and percentage per audience band of the rating guide over VALID;
     ratings the guide does not list go to ``unmatched``.  Every band is
     present, with 0 titles when no row falls in it."""
-    counts = count_by(_with_audience(valid_titles(clean), guide), "audience", "titles")
+    counts = count_by(with_audience(valid_titles(clean), guide), "audience", "titles")
     all_bands = guide.select("audience").union(guide.sparkSession.range(1).select(F.lit(UNMATCHED))).distinct()
     full = all_bands.join(counts, "audience", "left").select(
         "audience", F.coalesce(F.col("titles"), F.lit(0)).cast("long").alias("titles")
@@ -76,7 +77,7 @@ AUDIENCE_SHARE_SQL = (
 def yearly_audience_share(clean: DataFrame, guide: DataFrame) -> DataFrame:
     """Per year added and audience band: DATED rows and their percentage of
     the year's rows."""
-    d = _with_audience(dated_titles(clean), guide)
+    d = with_audience(dated_titles(clean), guide)
     counts = count_by(d, ["year_added", "audience"], "titles")
     per_year = counts.groupBy("year_added").agg(F.sum("titles").alias("_year_total"))
     # One row per calendar year: bounded by the date domain.

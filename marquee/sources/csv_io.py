@@ -60,11 +60,13 @@ def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def csv_sink_single(df: DataFrame, path: str, order_by=None, mode: str = "errorifexists") -> None:
-    """Write a single headed CSV file to ``path``.
+    """Write a single headed CSV file to ``path``, sorted by ``order_by`` if
+    given.
 
-    Only for small reports: the final stage narrows to one task.
+    Only for small reports: one task writes the rows, after the others have
+    computed them.
     """
-    one = df.coalesce(1)
+    one = df.repartition(1)
     if order_by:
         one = one.sortWithinPartitions(*order_by)
     csv_sink(one, path, mode)

@@ -64,9 +64,9 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The catalog snapshot with the declared 12-column schema."""
-    return _conform(spark.read.parquet(table_path(tables_dir, "titles")), CATALOG_SCHEMA)
+def read_titles(spark: SparkSession, tables_dir: str, name: str = "titles") -> DataFrame:
+    """A catalog snapshot with the declared 12-column schema."""
+    return _conform(spark.read.parquet(table_path(tables_dir, name)), CATALOG_SCHEMA)
 
 
 def read_title_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

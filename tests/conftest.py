@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["titles", "title_updates", "catalog_csv", "rating_guide"]
+TABLES = ["titles", "title_updates", "catalog_csv", "rating_guide", "titles_next", "genre_families"]
 
 
 @pytest.fixture(scope="session")

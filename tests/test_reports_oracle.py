@@ -4,7 +4,8 @@ import pytest
 
 from conftest import assert_same_bag, duck
 from marquee.plans import catalog_queries as Q
-from marquee.plans import countries, duplicates, durations, exports, genres, people, profiling, ratings
+from marquee.plans import countries, dashboards, duplicates, durations, exports, genres, people, profiling, ratings
+from marquee.plans import snapshots, taxonomy
 from marquee.plans.sql_common import CLEAN_TITLES_SQL
 
 CASES = [
@@ -47,6 +48,9 @@ CASES = [
     (Q.run_near_duplicate_descriptions, duplicates.NEAR_DUPLICATE_DESCRIPTIONS_SQL),
     (Q.run_rating_normalization, ratings.RATING_NORMALIZATION_SQL),
     (Q.run_country_title_counts, countries.COUNTRY_TITLE_COUNTS_SQL),
+    (snapshots.run_catalog_snapshot_diff, snapshots.CATALOG_SNAPSHOT_DIFF_SQL),
+    (dashboards.run_dashboard_rollup, dashboards.DASHBOARD_ROLLUP_SQL),
+    (taxonomy.run_genre_taxonomy_rollup, taxonomy.GENRE_TAXONOMY_ROLLUP_SQL),
 ]
 
 # The per-genre medians are sketches; at these sizes every group fits the
