@@ -100,7 +100,8 @@ def pagerank(
     a constant and each iteration is one join and one aggregation over the
     linked nodes.  Iterations run lazily in blocks of ``check_every``; at
     each block end the state is checkpointed and the largest relative change
-    of one more step is compared with ``tol``.  Returns ``(id, rank)``.
+    of one more step is compared with ``tol``.  Returns ``(id, rank)``; ranks
+    that don't settle within ``max_iter`` iterations are an error.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -143,5 +144,7 @@ def pagerank(
         state = nxt
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {done} iterations")
     isolated = ids.join(linked, "id", "left_anti").select("id", F.lit(isolated_rank).alias("rank"))
     return state.select("id", "rank").unionByName(isolated)

@@ -1,5 +1,6 @@
 """Report jobs write single-file headed CSV reports that read back."""
 
+import csv
 import glob
 import os
 import tempfile
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from conftest import assert_same_bag
 from marquee.plans import jobs
 from marquee.plans.catalog_queries import load_clean
+from marquee.sources.csv_io import csv_sink
 from marquee.sources.tables import read_titles
 
 
@@ -88,3 +90,19 @@ def test_jobs_leave_other_files_alone(spark, sf0001):
     jobs.country_contribution_job(spark, read_titles(spark, sf0001), out)
     jobs.country_contribution_job(spark, read_titles(spark, sf0001), out)
     assert os.path.exists(os.path.join(out, "notes.txt"))
+
+
+def test_reports_from_csv_keep_their_order(spark, odd):
+    base = tempfile.mkdtemp(prefix="run-csv-")
+    csv_sink(read_titles(spark, odd), f"{base}/titles")
+    run = lambda path, kind: {
+        r.report: r.rows
+        for r in jobs.catalog_reports_run(spark, path, f"{odd}/rating_guide.parquet", f"{base}/{kind}", f"{base}/work", kind).collect()
+    }
+    assert run(f"{base}/titles", "csv") == run(f"{odd}/titles.parquet", "parquet")
+    with open(_one_csv(f"{base}/csv/country_contribution"), newline="") as file:
+        totals = [int(row["total_titles"]) for row in csv.DictReader(file)]
+    with open(_one_csv(f"{base}/csv/yearly_genre_prevalence"), newline="") as file:
+        ranks = [(int(row["year_added"]), int(row["rank"])) for row in csv.DictReader(file)]
+    assert len(totals) > 1 and totals == sorted(totals, reverse=True)
+    assert len(ranks) > 1 and ranks == sorted(ranks)
