@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take lines that ten documents share out of every text; a missing text
-    stays missing."""
-    lines = drop_common_lines(docs, min_docs=10, out="__lines")
+    """Take lines that ten documents share out of every text but the first, so
+    that one of many copies stays whole; a missing text stays missing."""
+    lines = drop_common_lines(docs, min_docs=10, out="__lines", keep_first=True)
     text = F.when(F.col("text").isNotNull(), F.col("__lines")["text"])
     return lines.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).drop("__lines")
 
