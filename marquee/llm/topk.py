@@ -90,15 +90,22 @@ def top_k_products(
     answered once.
     """
 
-    def usable(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        rows = rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", F.isnull))
-        blocks = max(1, -(-rows.count() // size))
-        salted = F.pmod(F.xxhash64("vec_id", "vector", F.rand(3)), F.lit(blocks))
-        return rows.withColumns({"width": F.size("vector"), "block": salted}), blocks
-
-    asked, query_blocks = usable(queries.select("vec_id", "vector").distinct(), query_block)
-    held, vector_blocks = usable(vectors, vector_block)
+        return rows.where(F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", F.isnull))
+
+    def deal(rows: DataFrame, blocks: int, *key: str) -> DataFrame:
+        # By values alone: a task that runs again must deal its rows out as before.
+        # An int like the other side's numbers: equal longs hash to other partitions.
+        block = F.pmod(F.xxhash64(*key), F.lit(blocks)).cast("int")
+        return rows.select("vec_id", "vector", F.size("vector").alias("width"), block.alias("block"))
+
+    asked, held = usable(queries).distinct(), usable(vectors)
+    query_blocks, vector_blocks = (max(1, -(-n // size)) for n, size in ((asked.count(), query_block), (held.count(), vector_block)))
+    # Equal candidates are numbered, to spread over the blocks; no query needs more than k of them.
+    held = held.groupBy("vec_id", "vector").agg(F.least(F.count(F.lit(1)), F.lit(k)).alias("copies"))
+    held = held.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    asked, held = deal(asked, query_blocks, "vec_id", "vector"), deal(held, vector_blocks, "vec_id", "vector", "copy")
     # Each block of queries meets each block of vectors once.
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = asked.withColumnRenamed("block", "q").withColumn("v", every(vector_blocks))

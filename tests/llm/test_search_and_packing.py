@@ -37,6 +37,29 @@ def test_top_k_equals_brute_force(spark, blocks):
     assert topk.top_k_products(asked, vectors.limit(0)).count() == 0
 
 
+def test_top_k_survives_tasks_that_run_again(spark):
+    """Blocks follow from the rows' values, not from their order, which may
+    differ when a lost task runs again; repeated candidates still each count."""
+    rows = [(k % 40, [k % 40, 3]) for k in range(200)] + [(50, [99, 9])] * 30
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = topk.top_k_products(vectors, vectors.repartition(5), 7, 6, 20)
+    assert found._jdf.queryExecution().analyzed().deterministic()
+    assert sorted(tuple(r) for r in found.collect()) == brute_top([(i, list(v)) for i, v in {(i, tuple(v)) for i, v in rows}], rows, 7)
+
+
+def test_top_k_meets_across_partitions(spark):
+    """Blocks of both sides meet when shuffle partitions stay apart."""
+    rows = [(k, [k, 3]) for k in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        found = topk.top_k_products(vectors, vectors, 5, 20, 15).collect()
+    finally:
+        spark.conf.unset(merge)
+    assert sorted(tuple(r) for r in found) == brute_top(rows, rows, 5)
+
+
 def check_packing(rows, size):
     sequences = defaultdict(list)
     for r in rows:
