@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.text import store, utf8
@@ -197,9 +197,15 @@ def near_duplicate_groups(
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """Keep one document of each group: that of the smallest id (rows without
-    an id stay only if their whole group has none)."""
-    groups = near_duplicate_groups(docs, doc_id, **options)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__kept"))
-    return docs.join(kept.distinct(), F.col(doc_id).eqNullSafe(F.col("__kept")), "left_semi")
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Keep one row of each group: one of the smallest id, or without an id if
+    its whole group has none."""
+    # Ids may repeat or be missing, so the whole row names it; equal names mean equal rows.
+    others = F.to_json(F.struct(*[f"`{c}`" for c in docs.columns if c != text]))
+    digest = F.md5(F.concat_ws(" ", F.md5(F.col(text)), others))
+    name = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("__row", name)
+    kept = near_duplicate_groups(keyed, "__row", text, **options).select(F.col("component_id").alias("__kept")).distinct()
+    place = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    rows = keyed.join(kept, F.col("__row") == F.col("__kept"), "left_semi").withColumn("__place", place)
+    return rows.where(F.col("__place") == 1).drop("__row", "__place")

@@ -93,6 +93,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    rows = [(None, a, "x"), (None, a, "x"), (None, a, "y"), (None, b, "x"), (9, b, "x"), (5, c, "x"), (5, c, "x"), (5, d, "x"), (6, d, "x")]
+    docs = spark.createDataFrame(rows + [(None, None, None), (None, "", None)], "doc_id long, text string, source string")
+    kept = simhash.drop_near_duplicates(docs.repartition(4)).collect()
+    assert Counter((r["doc_id"], r["text"] or "") for r in kept) == Counter([(None, a), (9, b), (5, c), (5, d), (None, "")])
+
+
 def test_tree_loses_no_link(spark):
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 1500, np.uint64) * 2
