@@ -14,12 +14,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.byte_pairs import decode_texts, encode_texts
+from marquee.llm.clustering import cluster_vectors
 from marquee.llm.decontamination import scan_for_benchmark
 from marquee.llm.license_scan import scan_licenses
 from marquee.llm.line_dedup import drop_common_lines
 from marquee.llm.packing import pack_documents
+from marquee.llm.periodic_runs import add_runs
 from marquee.llm.simhash import near_duplicate_groups
 from marquee.llm.substring_dedup import remove_repeated_strings
+from marquee.llm.text import store
 from marquee.llm.token_counts import count_tokens, read_pieces
 from marquee.llm.topk import top_k_products
 from marquee.llm.toxicity import tag_toxicity, train_tagger
@@ -94,13 +98,19 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def whole_number_vectors(spark: SparkSession, tables: str, scale: int) -> DataFrame:
+    """The embeddings in steps of ``1/scale``, without those that hold a missing
+    or non-finite component."""
+    component = lambda x: F.floor(x.cast("double") * scale)
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
+    rows = read(spark, tables, "embeddings").where(F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
+    return rows.select("vec_id", F.transform("embedding", component).alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth
     vector, over components in steps of 1/1024."""
-    component = lambda x: F.floor(x.cast("double") * 1024)
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    rows = read(spark, tables, "embeddings").where(F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
-    vectors = rows.select("vec_id", F.transform("embedding", component).alias("vector"))
+    vectors = whole_number_vectors(spark, tables, 1024)
     return top_k_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
@@ -139,3 +149,62 @@ def documents_without_repeated_strings(spark: SparkSession, tables: str) -> Data
     """What is left of each document without 100-byte strings seen earlier."""
     kept = remove_repeated_strings(read(spark, tables, "documents"), length=100)
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def documents_without_repeated_runs(docs: DataFrame) -> DataFrame:
+    """The runs of repeating words in each document (``doc_id``, ``text``), the
+    one with the most repetitions, and digests of all runs and of the text left
+    when each keeps one period."""
+    found = add_runs(docs, out="repeats").select("doc_id", "repeats.*")
+    before = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    # Of equal exponents the earlier run comes first; a stable order is not promised, so it is spelt out.
+    order = lambda a, b: (
+        F.when(before(a, b), -1)
+        .when(before(b, a), 1)
+        .when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1))
+        .otherwise(F.signum(a["period"] - b["period"]).cast("int"))
+    )
+    best = F.get(F.array_sort("runs", order), 0)
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best["start"].alias("start"),
+        best["length"].alias("length"),
+        best["period"].alias("period"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    ).withColumn("exponent_milli", F.expr("1000 * length div period"))
+
+
+def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of byte-pair tokens of each document, with digests of their
+    ids and of the text that they spell."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = encode_texts(read(spark, tables, "documents").select("doc_id", "text"), tokenizer, out="ids")
+    decoded = decode_texts(docs.drop("text"), tokenizer, "ids", "decoded")
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each vector, over components in steps of 1/64, with the
+    inertia of the cluster and of all."""
+    vectors = whole_number_vectors(spark, tables, 64).withColumnRenamed("vec_id", "id")
+    members, centroids = cluster_vectors(vectors, dimensions=64, clusters=16, rounds=3)
+    members = store(members)
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    ordered = F.array_sort(F.collect_list(F.struct("place", "value")))["value"].cast("array<string>")
+    named = centroids.groupBy(F.col("number").alias("cluster")).agg(
+        F.sha2(F.array_join(ordered, ",").cast("binary"), 256).alias("centroid_sha256")
+    )
+    total = members.agg(F.sum("distance").alias("inertia"))
+    clusters = inertia.join(named, "cluster").crossJoin(total)  # one row a cluster
+    return members.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
