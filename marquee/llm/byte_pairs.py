@@ -38,6 +38,8 @@ ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za
 #: Longer parts are merged with a queue, which takes n log n steps.
 LONG = 512
 NO_MERGE = 1 << 40
+#: Texts are encoded together up to so many characters, to bound a task's memory.
+TOGETHER = 8_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -293,15 +295,35 @@ def encode_batch(texts, vocabulary: Vocabulary, lexicon: Lexicon) -> list[np.nda
     return out
 
 
+def _groups(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, some at a time; a longer one stands alone."""
+    group, size = [], 0
+    for t in texts:
+        n = len(t or "")
+        if group and size + n > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(t)
+        size += n
+    if group:
+        yield group
+
+
 def encode_texts(
-    docs: DataFrame, tokenizer: str, text: str = "text", out: str = "token_ids", lexicon_size: int = 100_000
+    docs: DataFrame,
+    tokenizer: str,
+    text: str = "text",
+    out: str = "token_ids",
+    decoded: str | None = None,
+    lexicon_size: int = 100_000,
 ) -> DataFrame:
     """Add ``out``, the token ids of each text, without special tokens other than
-    those spelt out in the text.
+    those spelt out in the text.  With ``decoded``, also add a column of that
+    name with the text that the ids spell.
 
     ``tokenizer`` is the JSON of a byte-level BPE tokenizer.  The size of the
     lexicon changes the speed, never an id.  A missing or empty text has no
-    tokens.  An existing column ``out`` is replaced, all others stay.
+    tokens.  Existing columns of these names are replaced, all others stay.
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary(tokenizer)
@@ -309,12 +331,16 @@ def encode_texts(
     entries = [(w.encode("utf-8", "surrogatepass"), vocabulary.encode_word(w)) for (w,) in known]
     name, source = _share(spark, compile_lexicon(entries)), spark.sparkContext.broadcast(tokenizer)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, lexicon = Vocabulary(source.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
         for texts in batches:
-            yield pd.Series(encode_batch(texts, vocabulary, lexicon), dtype="object")
+            ids = [x for group in _groups(texts.tolist()) for x in encode_batch(group, vocabulary, lexicon)]
+            spelt = [vocabulary.decode(x.tolist()) if decoded else None for x in ids]
+            yield pd.DataFrame({"ids": ids, "text": spelt}, dtype="object")
 
-    return docs.withColumn(out, F.pandas_udf(encode, "array<int>").asNondeterministic()(F.col(text)))
+    tokens = F.pandas_udf(encode, "ids array<int>, text string").asNondeterministic()
+    added = docs.withColumn("__tokens", tokens(F.col(text))).withColumn(out, F.col("__tokens")["ids"])
+    return (added.withColumn(decoded, F.col("__tokens")["text"]) if decoded else added).drop("__tokens")
 
 
 def decode_texts(docs: DataFrame, tokenizer: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.byte_pairs import decode_texts, encode_texts
+from marquee.llm.byte_pairs import encode_texts
 from marquee.llm.clustering import cluster_vectors
 from marquee.llm.decontamination import scan_for_benchmark
 from marquee.llm.license_scan import scan_licenses
@@ -182,9 +182,8 @@ def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     ids and of the text that they spell."""
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    docs = encode_texts(read(spark, tables, "documents").select("doc_id", "text"), tokenizer, out="ids")
-    decoded = decode_texts(docs.drop("text"), tokenizer, "ids", "decoded")
-    return decoded.select(
+    docs = read(spark, tables, "documents").select("doc_id", "text")
+    return encode_texts(docs, tokenizer, out="ids", decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
