@@ -109,6 +109,13 @@ def scan_for_benchmark(
     return docs.withColumn(out, scanned(F.col(text)))
 
 
+def mark_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "contaminated", **options) -> DataFrame:
+    """Add ``out``: whether the row holds a benchmark window."""
+    hits = "__benchmark_hits"
+    marked = scan_for_benchmark(docs, benchmark, text, hits, **options)
+    return marked.withColumn(out, F.col(hits)["n_hit"] > 0).drop(hits)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark window."""
     hits = "__benchmark_hits"

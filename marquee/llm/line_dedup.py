@@ -113,12 +113,15 @@ def drop_common_lines(
     out: str = "lines",
     min_docs: int = 10,
     keep_first: bool = False,
+    last: str | None = None,
 ) -> DataFrame:
     """Remove lines found in at least ``min_docs`` documents (two or more).
 
     Adds ``out``: a struct of ``text`` (the other lines, joined by line
     feeds), ``n_lines`` (before) and ``n_dropped``.  With ``keep_first`` the
-    first occurrence stays, in the document of the smallest id.  Lines that
+    first occurrence stays, in the document of the smallest id; where ``last``
+    names a boolean column, documents for which it is true come after all others,
+    so that a document soon to be dropped doesn't hold the only copy.  Lines that
     are empty after stripping white space always stay.  Every row counts as a
     document, repeated rows too; a missing text is one empty line.  An
     existing column ``out`` is replaced, all others stay.
@@ -135,15 +138,16 @@ def drop_common_lines(
             flat = [k for ks in keys for k in ks]
             hit = np.flatnonzero(_has(repeated.value, np.array([xxhash.xxh64_intdigest(k) for k in flat], np.uint64)))
             digests = [xxhash.xxh3_128_digest(flat[i]) for i in hit]
-            yield batch[["__row", "__id"]].iloc[row[hit]].assign(line=digests)
+            yield batch[["__row", "__id", "__last"]].iloc[row[hit]].assign(line=digests)
 
     # The same row key for equal rows: they lose the same lines.
     row_key = F.xxhash64(F.col(doc_id), F.col(text))
     keyed = docs.withColumn("__row", row_key)
-    lines = keyed.select("__row", F.col(doc_id).cast("string").alias("__id"), F.col(text).alias("text")).mapInPandas(
-        suspects, "__row long, __id string, line binary"
-    )
-    order = F.struct(F.col("__id").try_cast("decimal(38,0)"), "__id", "__row") if keep_first else F.lit(0)
+    place = F.coalesce(F.col(last), F.lit(False)) if last else F.lit(False)
+    lines = keyed.select(
+        "__row", F.col(doc_id).cast("string").alias("__id"), place.alias("__last"), F.col(text).alias("text")
+    ).mapInPandas(suspects, "__row long, __id string, __last boolean, line binary")
+    order = F.struct("__last", F.col("__id").try_cast("decimal(38,0)"), "__id", "__row") if keep_first else F.lit(0)
     common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where(F.col("n") >= min_docs)
     is_first = F.col("first")["__row"] == F.col("__row") if keep_first else F.lit(False)
     drops = (

@@ -13,6 +13,7 @@ is packed best-fit, longest first.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.byte_pairs import WORD
 from marquee.llm.text import store
 
 #: Pre-tokenisation pattern of the byte-level vocabulary.
@@ -28,14 +30,36 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BUCKETS = 64
 
 
-def load_encoder(ranks: bytes, specials: dict[str, int]):
+def load_encoder(ranks: bytes, specials: dict[str, int], pattern: str = PATTERN):
     """A tokenizer from the lines ``base64-token rank`` of a vocabulary file."""
     import base64
 
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in ranks.splitlines() if x)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens=specials)
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens=specials)
+
+
+class TextEncoder:
+    """Token ids of whole texts.
+
+    The pattern gives up on very long runs of white space.  A text that holds
+    one is encoded word by word, and such a run, which is one word, as a whole.
+    """
+
+    def __init__(self, ranks: bytes, specials: dict[str, int]):
+        self.encoder = load_encoder(ranks, specials)
+        self.whole = load_encoder(ranks, {}, "(?s:.+)")
+        self.specials = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.encoder.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            parts = self.specials.split(text) if self.specials else [text]
+            words = [w for k, part in enumerate(parts) for w in ([part] if k % 2 else WORD.findall(part))]
+            encoders = (self.whole if w.isspace() else self.encoder for w in words)
+            return np.concatenate([e.encode_to_numpy(w, allowed_special="all") for e, w in zip(encoders, words)])
 
 
 def piece_bounds(n: int, size: int) -> list[tuple[int, int]]:
@@ -67,11 +91,11 @@ def tokenize_pieces(
         ranks = spark.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(ranks.value, specials)
+        encoder = TextEncoder(ranks.value, specials)
         for batch in batches:
             rows = []
             for key, t in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), end_token).astype("<u4")
+                ids = np.append(encoder.encode(t or ""), end_token).astype("<u4")
                 for k, (start, length) in enumerate(piece_bounds(len(ids), size)):
                     data = ids[start : start + length].tobytes()
                     rows.append((key, k, start, length, zlib.crc32(data), data if with_ids else None))

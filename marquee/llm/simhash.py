@@ -197,13 +197,17 @@ def near_duplicate_groups(
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", last: str | None = None, **options
+) -> DataFrame:
     """Keep one row of each group: one of the smallest id, or without an id if
-    its whole group has none."""
+    its whole group has none.  Where ``last`` names a boolean column, a row for
+    which it is true is kept only if it is so for its whole group."""
     # Ids may repeat or be missing, so the whole row names it; equal names mean equal rows.
     others = F.to_json(F.struct(*[f"`{c}`" for c in docs.columns if c != text]))
     digest = F.md5(F.concat_ws(" ", F.md5(F.col(text)), others))
-    name = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), digest.alias("digest"))
+    place = F.coalesce(F.col(last), F.lit(False)) if last else F.lit(False)
+    name = F.struct(place.alias("last"), F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), digest.alias("digest"))
     keyed = docs.withColumn("__row", name)
     kept = near_duplicate_groups(keyed, "__row", text, **options).select(F.col("component_id").alias("__kept")).distinct()
     place = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))

@@ -1,15 +1,34 @@
 """What the stages before packing keep.  All texts are made up for these
 tests."""
 
+import os
+
 import corpus_pipeline
 
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def kept(spark, texts, tables):
+    """What the stages before packing leave of the texts, by document."""
+    docs = spark.createDataFrame([(k, t, "en", "made up", len(t or "")) for k, t in enumerate(texts)], COLUMNS)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tables)
+    return {r["doc_id"]: r["text"] for r in docs.collect() if r["text"]}
+
 
 def test_one_of_many_copies_reaches_packing(spark, sf0001):
     copied = ["\n".join(f"{name} {k} walks past harbour {k * 7} at noon" for k in range(20)) for name in ("Ada", "Ben")]
     texts = [copied[k % 2] for k in range(24)] + [f"Letter {k} from the coast of island {k * k}" for k in range(3)]
-    rows = [(k, t, "en", "made up", len(t)) for k, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, sf0001)
-    kept = {r["doc_id"]: r["text"] for r in docs.collect() if r["text"]}
-    assert kept == {0: copied[0], 1: copied[1]} | dict(enumerate(texts[24:], 24))
+    assert kept(spark, texts, sf0001) == {0: copied[0], 1: copied[1]} | dict(enumerate(texts[24:], 24))
+
+
+def test_a_copy_with_a_benchmark_passage_does_not_take_the_text_along(spark, sf0001):
+    passage = spark.read.parquet(os.path.join(sf0001, "benchmark.parquet")).where("length(text) > 200").first()["text"]
+    for copies in (13, 4):  # beyond and below the number at which lines are dropped
+        text = "\n".join(f"Cleo {copies} counts {k * k} lanterns by the {k}th pier" for k in range(40))
+        assert kept(spark, [f"{text}\n{passage}"] + [text] * (copies - 1), sf0001) == {1: text}
+
+
+def test_missing_and_empty_texts(spark, sf0001):
+    assert kept(spark, [None, "", None, "A lone text about harbours"], sf0001) == {3: "A lone text about harbours"}
+    assert kept(spark, [], sf0001) == {}
