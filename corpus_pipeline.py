@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import queries
-from marquee.llm.decontamination import drop_contaminated
+from marquee.llm.decontamination import drop_contaminated, mark_contaminated
 from marquee.llm.line_dedup import drop_common_lines
 from marquee.llm.packing import pack_documents
 from marquee.llm.simhash import drop_near_duplicates
@@ -28,15 +28,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take lines that ten documents share out of every text but the first, so
-    that one of many copies stays whole; a missing text stays missing."""
-    lines = drop_common_lines(docs, min_docs=10, out="__lines", keep_first=True)
+    that one of many copies stays whole; a missing text stays missing.
+
+    The first is one that holds no benchmark passage, if there is one: the
+    others are dropped later, and the lines would go with them."""
+    marked = mark_contaminated(docs, queries.read(spark, tables, "benchmark"), out="__leaks")
+    lines = drop_common_lines(marked, min_docs=10, out="__lines", keep_first=True, last="__leaks")
     text = F.when(F.col("text").isNotNull(), F.col("__lines")["text"])
-    return lines.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).drop("__lines")
+    kept = lines.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)})
+    return kept.drop("__lines", "__leaks")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document of the smallest id of each near-duplicate group."""
-    return drop_near_duplicates(docs, shingle=3, bits=3)
+    """Keep one document of each near-duplicate group: of the smallest id among
+    those without a benchmark passage, or of all if each holds one."""
+    marked = mark_contaminated(docs, queries.read(spark, tables, "benchmark"), out="__leaks")
+    return drop_near_duplicates(marked, shingle=3, bits=3, last="__leaks").drop("__leaks")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
