@@ -82,6 +82,39 @@ def sessionize(
     )
 
 
+def latest_before(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    since: str,
+    version: Column,
+    out: str = "latest",
+    chunk_micros: int = HOUR_MICROS,
+) -> DataFrame:
+    """As-of join: add ``out``, the largest ``version`` (a struct that starts with
+    the time ``since``) among the rows of ``versions`` with the same ``key`` and
+    ``since <= at``; NULL if there is none.
+
+    Both sides go into one sequence of chunks of time.  A row takes the latest
+    version of its own chunk, or else the last one of the chunks before, so a key
+    with a large share of all rows is spread over many tasks.  ``at`` and
+    ``since`` must not be NULL.
+    """
+    kept = F.struct(*[F.col(c) for c in rows.columns])
+    changes = versions.select(key, F.col(since).alias("_ts"), version.alias("_version"), F.lit(None).cast(rows.schema).alias("_row"))
+    asked = rows.select(key, F.col(at).alias("_ts"), F.lit(None).cast(changes.schema["_version"].dataType).alias("_version"), kept.alias("_row"))
+    both = changes.unionByName(asked).withColumn("_chunk", _chunk("_ts", chunk_micros))
+    # The default frame takes in all rows of the same time, whatever their order.
+    so_far = Window.partitionBy(key, "_chunk").orderBy("_ts")
+    within = both.withColumn("_within", F.max("_version").over(so_far)).where(F.col("_row").isNotNull())
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = both.groupBy(key, "_chunk").agg(F.max("_version").alias("_last"))
+    carried = chunks.select(key, "_chunk", F.max("_last").over(earlier).alias("_carried"))
+    joined = within.join(carried, [key, "_chunk"])
+    return joined.select("_row.*", F.coalesce("_within", "_carried").alias(out))
+
+
 def prefix_sum_by_key(
     df: DataFrame, key: str, order: str, value: str, out: str, block: int = 100_000, inclusive: bool = True
 ) -> DataFrame:
