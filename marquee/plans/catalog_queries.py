@@ -183,6 +183,10 @@ def run_yearly_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.yearly_type_mix(load_clean(spark, tables_dir))
 
 
+def run_trailing_year_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.trailing_year_additions(load_clean(spark, tables_dir))
+
+
 def run_monthly_additions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.monthly_additions(load_clean(spark, tables_dir))
 

@@ -7,7 +7,7 @@ once and inlines the value, so the grouped rows stay distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import pct_of
@@ -153,6 +153,35 @@ MONTHLY_ADDITIONS_SQL = (
 )
 
 
+def trailing_year_additions(clean: DataFrame) -> DataFrame:
+    """DATED rows of each calendar month, from the first to the last one, and of
+    the twelve months that end with it, by type.
+
+    The calendar is one row a month, so one task may hold it all."""
+    month = F.make_date("year_added", "month_added", F.lit(1))
+    counts = monthly_additions(clean).select(month.alias("month"), "titles", "movies", "tv_shows")
+    span = counts.agg(F.min("month").alias("a"), F.max("month").alias("b")).where("a IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    year = Window.orderBy("month").rowsBetween(-11, Window.currentRow)
+    trailing = {"titles": "trailing_titles", "movies": "trailing_movies", "tv_shows": "trailing_tv_shows"}
+    return calendar.join(counts, "month", "left").select(
+        F.year("month").alias("year_added"),
+        F.month("month").alias("month_added"),
+        F.coalesce("titles", F.lit(0)).alias("titles"),
+        *[F.coalesce(F.sum(c).over(year), F.lit(0)).alias(out) for c, out in trailing.items()],
+    )
+
+
+TRAILING_YEAR_ADDITIONS_SQL = (
+    f"WITH m AS ({MONTHLY_ADDITIONS_SQL}), c AS (SELECT make_date(year_added, month_added, 1) AS d, * FROM m), "
+    "k AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 MONTH)) AS d FROM c) "
+    "SELECT CAST(year(k.d) AS INTEGER) AS year_added, CAST(month(k.d) AS INTEGER) AS month_added, "
+    "CAST(coalesce(sum(titles) FILTER (WHERE c.d = k.d), 0) AS BIGINT) AS titles, CAST(sum(titles) AS BIGINT) AS trailing_titles, "
+    "CAST(sum(movies) AS BIGINT) AS trailing_movies, CAST(sum(tv_shows) AS BIGINT) AS trailing_tv_shows "
+    "FROM k JOIN c ON c.d <= k.d AND c.d > k.d - INTERVAL 12 MONTH GROUP BY k.d"
+)
+
+
 def parse_added_dates(clean: DataFrame) -> DataFrame:
     """Every ALL row's show_id and date text with the parsed date, year and
     month (NULL when no accepted layout reads the whole text)."""
