@@ -39,7 +39,7 @@ ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za
 LONG = 512
 NO_MERGE = 1 << 40
 #: Texts are encoded together up to so many characters, to bound a task's memory.
-TOGETHER = 8_000_000
+TOGETHER = 4_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -226,15 +226,31 @@ class Lexicon:
         return np.where((number >= 0) & (self.final[state] == 1), number, -1)
 
 
+def _groups(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+    """The texts of each batch in order, some at a time; a longer one stands
+    alone."""
+    for texts in batches:
+        group, size = [], 0
+        for t in texts:
+            n = len(t or "")
+            if group and size + n > TOGETHER:
+                yield group
+                group, size = [], 0
+            group.append(t)
+            size += n
+        if group:
+            yield group
+
+
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", size: int = 100_000, longest: int = 32) -> DataFrame:
     """The ``size`` words (column ``word``) of at most ``longest`` characters that
-    stand most often in all texts.  A batch of texts doesn't report words that it
-    holds once."""
+    stand most often in all texts.  Texts counted together don't report words that
+    they hold once."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for group in _groups(batch.iloc[:, 0] for batch in batches):
             counts: Counter[str] = Counter()
-            for t in batch.iloc[:, 0]:
+            for t in group:
                 counts.update(vocabulary.words(t))
             found = [(w, n) for w, n in counts.items() if n > 1 and len(w) <= longest]
             yield pd.DataFrame(found, columns=["word", "n"])
@@ -295,20 +311,6 @@ def encode_batch(texts, vocabulary: Vocabulary, lexicon: Lexicon) -> list[np.nda
     return out
 
 
-def _groups(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """The texts in order, some at a time; a longer one stands alone."""
-    group, size = [], 0
-    for t in texts:
-        n = len(t or "")
-        if group and size + n > TOGETHER:
-            yield group
-            group, size = [], 0
-        group.append(t)
-        size += n
-    if group:
-        yield group
-
-
 def encode_texts(
     docs: DataFrame,
     tokenizer: str,
@@ -333,8 +335,8 @@ def encode_texts(
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, lexicon = Vocabulary(source.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
-        for texts in batches:
-            ids = [x for group in _groups(texts.tolist()) for x in encode_batch(group, vocabulary, lexicon)]
+        for group in _groups(batches):
+            ids = encode_batch(group, vocabulary, lexicon)
             spelt = [vocabulary.decode(x.tolist()) if decoded else None for x in ids]
             yield pd.DataFrame({"ids": ids, "text": spelt}, dtype="object")
 
