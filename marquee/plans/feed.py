@@ -156,10 +156,14 @@ def title_history(updates: DataFrame) -> DataFrame:
 
 
 def title_edit_sessions(updates: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Editing sessions per title: runs of valid changes in which each
-    follows the previous by at most ``gap_minutes``."""
-    v = valid_changes(updates).select("show_id", "change_id", "changed_at")
-    s = sessionize(v, "show_id", "changed_at", "change_id", gap_minutes * 60 * 1_000_000)
+    """Editing sessions per title over the valid changes of the feed."""
+    return edit_sessions(valid_changes(updates).select("show_id", "change_id", "changed_at"), gap_minutes)
+
+
+def edit_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Runs of changes of a title in which each follows the previous by at most
+    ``gap_minutes``."""
+    s = sessionize(changes, "show_id", "changed_at", "change_id", gap_minutes * 60 * 1_000_000)
     return s.groupBy("show_id", "session_start").agg(
         F.max("changed_at").alias("session_end"), F.count(F.lit(1)).cast("long").alias("changes")
     )
@@ -306,7 +310,14 @@ def run_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_title_edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return title_edit_sessions(read_title_updates(spark, tables_dir))
+    """Editing sessions from the change log that a stream over the feed file
+    keeps."""
+    from marquee.streaming.feed_monitors import edit_sessions_table, run_change_log_stream
+    from marquee.sources.tables import table_path
+
+    out = job_dir(spark, "title_edit_sessions", tables_dir)
+    run_change_log_stream(spark, stream_source(table_path(tables_dir, "title_updates")), out)
+    return edit_sessions_table(spark, out)
 
 
 def run_late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import hours_between, utc_hour_start
 from marquee.functions.text import blank_to_null
-from marquee.plans.feed import DELETE, LATE_AFTER_HOURS, UPSERT, annotate
+from marquee.operators.changes import drop_redelivered
+from marquee.plans.feed import DELETE, LATE_AFTER_HOURS, UPSERT, annotate, edit_sessions
 from marquee.sources.tables import UPDATES_SCHEMA
 
 def deduplicated(updates_stream: DataFrame) -> DataFrame:
@@ -162,3 +163,29 @@ def title_activity_table(spark: SparkSession, out_dir: str) -> DataFrame:
     log = spark.read.schema(NEW_TITLE_LOG_SCHEMA).parquet(os.path.join(out_dir, "activity_log"))
     latest = log.groupBy("show_id").agg(F.max(F.struct("batch_id", "first", "upserts", "last")).alias("l"))
     return latest.select("show_id", "l.first", "l.upserts", "l.last")
+
+
+CHANGE_LOG_SCHEMA = "show_id string, change_id bigint, changed_at timestamp"
+
+
+def run_change_log_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Append title, id and time of every valid change under ``source`` to
+    ``out_dir/change_log``, exactly once a message.
+
+    The stream keeps changes, not sessions: a late change may join two sessions,
+    which a closed session could not take back.  It needs no state."""
+    valid = annotate(_reader(spark, max_files_per_trigger).parquet(source)).where(F.col("reason").isNull())
+    _await(
+        valid.select("show_id", "change_id", "changed_at")
+        .writeStream.format("parquet")
+        .option("path", os.path.join(out_dir, "change_log"))
+        .option("checkpointLocation", os.path.join(out_dir, "_ckpt_change_log"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def edit_sessions_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The editing sessions of all changes logged so far."""
+    log = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(os.path.join(out_dir, "change_log"))
+    return edit_sessions(drop_redelivered(log, "change_id"))

@@ -108,3 +108,17 @@ def test_no_stream_loses_rows_of_files_out_of_order(spark, sf001):
     assert_same_bag(catalog_upserts.current_catalog(spark, f"{out}/t").collect(), _expected_current(spark, sf001).collect())
     got = feed.new_titles(feed_monitors.title_activity_table(spark, out), read_titles(spark, sf001))
     assert_same_bag(got.collect(), feed.new_titles_from_feed(read_titles(spark, sf001), updates).collect())
+
+
+def test_sessions_from_files_in_any_order_and_a_restart(spark, sf0001):
+    """Late changes join sessions that earlier batches kept apart."""
+    expected = feed.title_edit_sessions(read_title_updates(spark, sf0001)).collect()
+    paths = _split_feed(sf0001, 6)
+    source, out = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="sessions-")
+    for some in (paths[3:], paths[:3]):  # the newest half first
+        for p in some:
+            os.link(p, os.path.join(source, os.path.basename(p)))
+        feed_monitors.run_change_log_stream(spark, source, out, max_files_per_trigger=2)
+    assert_same_bag(feed_monitors.edit_sessions_table(spark, out).collect(), expected)
+    feed_monitors.run_change_log_stream(spark, source, out)  # nothing new
+    assert_same_bag(feed_monitors.edit_sessions_table(spark, out).collect(), expected)
