@@ -24,6 +24,8 @@ from marquee.llm.text import utf8
 BLANK = b" \t\n\x0b\x0c\r"
 FILTER_BITS = 1 << 27
 SEGMENT_BYTES = 1 << 17
+#: A line that very many documents share is joined in so many shares.
+LANES = 16
 
 
 def line_key(line: bytes) -> bytes:
@@ -150,8 +152,10 @@ def drop_common_lines(
     order = F.struct("__last", F.col("__id").try_cast("decimal(38,0)"), "__id", "__row") if keep_first else F.lit(0)
     common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where(F.col("n") >= min_docs)
     is_first = F.col("first")["__row"] == F.col("__row") if keep_first else F.lit(False)
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
+    shares = lines.withColumn("lane", F.pmod("__row", F.lit(LANES)).cast("int"))
     drops = (
-        lines.join(common, "line")
+        shares.join(common.withColumn("lane", lanes), ["line", "lane"])
         .groupBy("__row")
         .agg(F.collect_set("line").alias("__drop"), F.collect_set(F.when(is_first, F.col("line"))).alias("__first"))
     )
