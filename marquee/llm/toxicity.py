@@ -34,6 +34,7 @@ from marquee.llm.text import fold_words
 PREFIXES = (3, 4, 5, 6)
 LONGEST_GAP = 256
 SEQUENCE = 128
+FOLDS = 5
 TAGS = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
@@ -144,24 +145,30 @@ def _without_copies(texts: list[list[str]]) -> list[int]:
 
 
 def _known_beginnings(texts: list[list[str]], toxic: np.ndarray, least: int, ratio: float) -> dict[str, float]:
-    """Log odds of the features that at least ``least`` toxic documents hold,
-    where these are over ``ratio`` times as likely to hold them as others."""
+    """Log odds of the features that at least ``least`` toxic documents hold, or
+    two toxic documents and no other, where toxic documents are over ``ratio``
+    times as likely to hold them as others."""
     counts = (Counter(), Counter())
     for words, y in zip(texts, toxic):
         counts[y].update({f for w in set(words) for f in word_features(w)})
     n = np.bincount(toxic, minlength=2) + 1.0
-    odds = {f: math.log((c + 0.5) / n[1] * n[0] / (counts[0][f] + 0.5)) for f, c in counts[1].items() if c >= least}
+    odds = {f: math.log((c + 0.5) / n[1] * n[0] / (counts[0][f] + 0.5)) for f, c in counts[1].items() if c >= least or c > 1 and not counts[0][f]}
     return {f: v for f, v in odds.items() if v >= math.log(ratio)}
 
 
 def _train_field(texts: list[list[str]], toxic: np.ndarray, known: dict[str, float], sure: float, rounds: int) -> Tagger:
     """Maximum likelihood by gradient steps over sequences of words."""
     index = {f: k for k, f in enumerate(known)}
-    sequences = [(words[k : k + SEQUENCE], y) for words, y in zip(texts, toxic) for k in range(0, len(words), SEQUENCE)]
+    matches = {w: [f for f in word_features(w) if f in index] for w in {w for words in texts for w in words}}
+    parts = [([matches[w] for w in words[k : k + SEQUENCE]], y) for words, y in zip(texts, toxic) for k in range(0, len(words), SEQUENCE)]
+    # Sequences without evidence differ in length only, so each length is one column with a weight.
+    sequences = [p for p in parts if any(p[0])]
+    plain = Counter(len(words) for words, _ in parts if not any(words))
+    sequences += [([[]] * n, 0) for n in plain]
+    times = np.array([1.0] * (len(sequences) - len(plain)) + [float(c) for c in plain.values()])
     cells, features, labels = [], [], np.zeros((SEQUENCE, len(sequences)))
     for j, (words, y) in enumerate(sequences):
-        for i, word in enumerate(words):
-            matched = [f for f in word_features(word) if f in index]
+        for i, matched in enumerate(words):
             if matched:
                 cells += [i * len(sequences) + j] * len(matched)
                 features += [index[f] for f in matched]
@@ -172,7 +179,7 @@ def _train_field(texts: list[list[str]], toxic: np.ndarray, known: dict[str, flo
     weights, bias, moves = np.zeros(len(index)), -4.0, np.zeros((2, 2))
     held = [np.zeros(len(index)), np.zeros(1), np.zeros((2, 2))]
     before, after = labels[:-1][inside[1:]].astype(int), labels[1:][inside[1:]].astype(int)
-    moved = np.bincount(before * 2 + after, minlength=4).reshape(2, 2)
+    moved = np.bincount(before * 2 + after, np.broadcast_to(times, inside.shape)[1:][inside[1:]], 4).reshape(2, 2)
     for _ in range(rounds):
         evidence = bias + np.bincount(cells, weights[features], labels.size).reshape(labels.shape)
         odds, move = np.exp(np.clip(evidence, -30, 30)), np.exp(moves)
@@ -190,10 +197,11 @@ def _train_field(texts: list[list[str]], toxic: np.ndarray, known: dict[str, flo
             if i:
                 emitted = back * np.stack([np.ones(labels.shape[1]), odds[i]], axis=1)
                 joint = f[i - 1][:, :, None] * move * emitted[:, None, :]
-                pairs += (joint / joint.sum(axis=(1, 2), keepdims=True))[inside[i]].sum(axis=0)
+                joint *= (times * inside[i] / joint.sum(axis=(1, 2)))[:, None, None]
+                pairs += joint.sum(axis=0)
                 back = np.where(inside[i][:, None], emitted @ move.T, 1.0)
                 back /= back.sum(axis=1, keepdims=True)
-        error = np.where(inside, labels - chance, 0.0)
+        error = np.where(inside, labels - chance, 0.0) * times
         slopes = (np.bincount(features, error.ravel()[cells], len(index)) - 0.1 * weights, np.array([error.sum()]), moved - pairs)
         for h, g in zip(held, slopes):
             h += g * g
@@ -218,6 +226,15 @@ def _fit_curve(inputs: np.ndarray, toxic: np.ndarray, share: float) -> tuple[flo
     return tuple(w.tolist())
 
 
+def _fit_field(texts: list[list[str]], toxic: np.ndarray, use: np.ndarray, least: int, ratio: float, rounds: int) -> Tagger:
+    """A field trained on the texts that ``use`` marks, ready to score."""
+    chosen, labels = [t for t, u in zip(texts, use) if u], toxic[use]
+    known = _known_beginnings(chosen, labels, least, ratio)
+    tagger = _train_field(chosen, labels, known, math.log(4 * ratio), rounds) if known else Tagger()
+    tagger.prepare()
+    return tagger
+
+
 def train_tagger(
     docs: DataFrame,
     labels: DataFrame,
@@ -233,9 +250,10 @@ def train_tagger(
     with another or no label, or no id, are left out.
 
     At most ``max_examples`` labels are used, half of each kind, chosen by a
-    hash of their id before any text is read, and of copies one.  Two thirds
-    train the field and one third the curve from marginals to scores.  Without
-    toxic examples every document scores near 0.
+    hash of their id before any text is read, and of copies one.  All of them
+    train the field.  The curve from marginals to scores is fitted to marginals
+    that fields trained on the other examples give.  Without toxic examples every
+    document scores near 0.
     """
     marked = labels.select(F.col(doc_id).alias("doc_id"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -252,17 +270,14 @@ def train_tagger(
     alone = _without_copies(texts)
     chosen, texts = [chosen[k] for k in alone], [texts[k] for k in alone]
     labels = np.array([y for _, y in chosen])
-    held = np.arange(len(chosen)) % 3 == 2
-    fit = [t for t, h in zip(texts, held) if not h]
-    known = _known_beginnings(fit, labels[~held], least, ratio)
-    if not known:
-        return Tagger()
-    tagger = _train_field(fit, labels[~held], known, math.log(4 * ratio), rounds)
-    tagger.prepare()
-    inputs = np.array([tagger.summary(tagger.marginals(t)[2]) for t, _ in chosen])
-    use = held if len(set(labels[held])) == 2 else ~held
-    tagger.curve = _fit_curve(inputs[use], labels[use], sizes[1] / sum(sizes.values()))
-    return Tagger(tagger.weights, tagger.bias, tagger.moves, tagger.curve)
+    inputs = np.zeros((len(texts), 2))
+    for fold in range(FOLDS):
+        held = np.arange(len(texts)) % FOLDS == fold
+        part = _fit_field(texts, labels, ~held, least, ratio, rounds)
+        inputs[held] = [part.summary(part.marginals(" ".join(t).encode("latin-1").decode())[2]) for t, h in zip(texts, held) if h]
+    tagger = _fit_field(texts, labels, np.full(len(texts), True), least, ratio, rounds)
+    curve = _fit_curve(inputs, labels, sizes[1] / sum(sizes.values()))
+    return Tagger(tagger.weights, tagger.bias, tagger.moves, curve) if tagger.weights else Tagger()
 
 
 def tag_toxicity(docs: DataFrame, tagger: Tagger, text: str = "text", out: str = "toxicity") -> DataFrame:
