@@ -495,6 +495,17 @@ def run_change_volume_hourly_stream(spark: SparkSession, tables_dir: str) -> Dat
     return hourly_volume_table(spark, out)
 
 
+def run_hourly_volume_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly figures as first published and as corrected by late messages, from
+    a stream over the feed file."""
+    from marquee.streaming.feed_monitors import hourly_figures_table, run_hourly_figures_stream
+    from marquee.sources.tables import table_path
+
+    out = job_dir(spark, "hourly_volume_corrections", tables_dir)
+    run_hourly_figures_stream(spark, stream_source(table_path(tables_dir, "title_updates")), out)
+    return hourly_figures_table(spark, out)
+
+
 def run_new_titles_from_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New titles from per-title activity maintained by a stream over the
     feed file."""

@@ -1,7 +1,8 @@
 """Streaming monitors of the change feed: late arrivals and hourly volume.
 
-Files may be read in any order, so no watermark is used: it would discard
-messages of files that come late.  Counting streams therefore remember every
+Most streams allow files in any order, so they use no watermark: it would
+discard messages of files that come late.  The hourly figures with corrections
+do, for feeds that run for years in order of arrival.  The other counting streams therefore remember every
 change_id they have counted (one small state row a change, spread over the
 state store); late messages are de-duplicated when their table is read.
 """
@@ -189,3 +190,63 @@ def edit_sessions_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The editing sessions of all changes logged so far."""
     log = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(os.path.join(out_dir, "change_log"))
     return edit_sessions(drop_redelivered(log, "change_id"))
+
+
+FIGURES_SCHEMA = "window_start timestamp, show_id string, changes bigint, received_to timestamp, batch_id bigint"
+COPIES_WITHIN = "1 hour"
+
+
+def run_hourly_figures_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Count the valid changes of each hour and title: those that arrived within a
+    day in ``out_dir/on_time``, later ones in ``out_dir/corrections``.
+
+    Files must come in order of arrival.  Copies of a message arrive within
+    ``COPIES_WITHIN`` of each other, and only so long is its id remembered, so the
+    stream's state doesn't grow with its length.  Each batch writes its own
+    counts to a folder of its own, which a repeated batch replaces.
+    """
+    valid = annotate(_reader(spark, max_files_per_trigger).parquet(source)).where(F.col("reason").isNull())
+    late = hours_between(F.col("received_at"), F.col("changed_at")) > F.lit(float(LATE_AFTER_HOURS))
+    once = (
+        valid.select("change_id", "show_id", "received_at", utc_hour_start(F.col("changed_at")).alias("window_start"), late.alias("late"))
+        .withWatermark("received_at", COPIES_WITHIN)
+        .dropDuplicatesWithinWatermark(["change_id"])
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start", "show_id", "late").agg(
+            F.count(F.lit(1)).alias("changes"), F.max("received_at").alias("received_to")
+        )
+        counts = counts.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        for folder, kept in (("on_time", ~F.col("late")), ("corrections", F.col("late"))):
+            path = os.path.join(out_dir, folder, f"batch_id={batch_id}")
+            counts.where(kept).drop("late").write.mode("overwrite").parquet(path)
+        counts.unpersist()
+
+    _await(
+        once.writeStream.option("checkpointLocation", os.path.join(out_dir, "_ckpt_figures"))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def hourly_figures_table(spark: SparkSession, out_dir: str, closed_only: bool = False) -> DataFrame:
+    """Per hour, the changes and titles first published (``first_changes``,
+    ``first_titles``) and those with late messages added (``changes``, ``titles``).
+
+    With ``closed_only``, hours that can still get messages in time are left out."""
+    read = lambda folder: spark.read.schema(FIGURES_SCHEMA).parquet(os.path.join(out_dir, folder))
+    log = read("on_time").withColumn("late", F.lit(False)).unionByName(read("corrections").withColumn("late", F.lit(True)))
+    in_time = F.when(~F.col("late"), F.col("changes"))
+    titles = log.groupBy("window_start", "show_id").agg(F.sum(in_time).alias("first"), F.sum("changes").alias("changes"))
+    hours = titles.groupBy("window_start").agg(
+        F.coalesce(F.sum("first"), F.lit(0)).alias("first_changes"),
+        F.count("first").alias("first_titles"),
+        F.sum("changes").alias("changes"),
+        F.count(F.lit(1)).alias("titles"),
+    )
+    if closed_only:
+        closed = F.col("window_start") + F.expr(f"INTERVAL {LATE_AFTER_HOURS + 1} HOURS")
+        hours = hours.where(closed < log.agg(F.max("received_to")).scalar())
+    return hours

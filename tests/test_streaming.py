@@ -122,3 +122,29 @@ def test_sessions_from_files_in_any_order_and_a_restart(spark, sf0001):
     assert_same_bag(feed_monitors.edit_sessions_table(spark, out).collect(), expected)
     feed_monitors.run_change_log_stream(spark, source, out)  # nothing new
     assert_same_bag(feed_monitors.edit_sessions_table(spark, out).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_figures_with_corrections_after_a_restart(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(data_root, folder)
+    valid = feed.valid_changes(read_title_updates(spark, tables))
+    late = F.expr("unix_micros(received_at) - unix_micros(changed_at) > 24 * 3600000000L")
+    expected = valid.groupBy(F.expr("timestamp_micros(unix_micros(changed_at) div 3600000000 * 3600000000)")).agg(
+        F.count_if(~late), F.count_distinct(F.when(~late, F.col("show_id"))), F.count("*"), F.count_distinct("show_id")
+    )
+    source, out = tempfile.mkdtemp(prefix="feed-source-"), tempfile.mkdtemp(prefix="figures-")
+    paths, published = _split_feed(tables, 6), None
+    for some in (paths[:3], paths[3:], []):
+        for p in some:
+            os.link(p, os.path.join(source, os.path.basename(p)))
+        feed_monitors.run_hourly_figures_stream(spark, source, out, max_files_per_trigger=1)
+        published = published or feed_monitors.hourly_figures_table(spark, out, closed_only=True).collect()
+    got = feed_monitors.hourly_figures_table(spark, out).collect()
+    assert_same_bag(got, expected.collect())
+    # What was published halfway is corrected, but its first figures stay.
+    final = {r["window_start"]: (r["first_changes"], r["first_titles"]) for r in got}
+    on_time = [r for r in published if r["first_changes"]]
+    assert 0 < len(on_time) < len(final)
+    assert all(final[r["window_start"]] == (r["first_changes"], r["first_titles"]) for r in on_time)
