@@ -27,7 +27,9 @@ from marquee.llm.text import store
 
 #: Pre-tokenisation pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BUCKETS = 64
+#: Pieces of one length are ranked in lanes: so many, and one more for each
+#: ``LANE_ROWS`` pieces of that length.
+LANES, LANE_ROWS = 16, 20_000
 
 
 def load_encoder(ranks: bytes, specials: dict[str, int], pattern: str = PATTERN):
@@ -199,31 +201,47 @@ def pack_pieces(pieces: DataFrame, size: int = 2048) -> DataFrame:
     gaps from 0) to rows with ``doc_id``, ``piece`` and ``length`` (1 to
     ``size``).
 
-    ``pieces`` is read three times, so it should be a written table.  Rows
-    equal in all three columns each get a place of their own.
+    A piece of full length is a sequence of its own and stays where it is; the
+    others are ranked within their length and dealt out to the planned places.
+    ``pieces`` is read several times, so it should be a written table.  Rows equal
+    in all three columns each get a place of their own.
     """
     spark = pieces.sparkSession
-    salted = pieces.withColumn("__bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)).cast("int"))
-    counts = np.zeros((size + 1, BUCKETS), np.int64)  # bounded by the two numbers, not by the corpus
-    for row in salted.groupBy("length", "__bucket").count().toLocalIterator():
-        counts[row["length"], row["__bucket"]] = row["count"]
-    places = _places(plan_sequences(counts.sum(axis=1)), size)
-    shared = spark.sparkContext.broadcast((places, np.cumsum(counts, axis=1) - counts))
+    shorter = pieces.where(F.col("length") < size)
+    lanes = shorter.groupBy("length").agg((LANES + F.floor(F.count(F.lit(1)) / LANE_ROWS)).alias("__lanes"))
+    salt = F.xxhash64("doc_id", "piece", *({"ids_crc32"} & {*pieces.columns}))
+    salted = (
+        shorter.join(F.broadcast(lanes), "length")  # fewer than ``size`` rows
+        .withColumn("__lane", F.pmod(salt, F.col("__lanes")))
+        .drop("__lanes")
+    )
+    # One number for each lane: some hundred thousand for ten billion documents.
+    found = salted.groupBy("length", "__lane").count().toLocalIterator()
+    lane = np.array(sorted(((r["length"] << 40) + r["__lane"], r["count"]) for r in found), np.int64).reshape(-1, 2)
+    lengths = lane[:, 0] >> 40
+    counts = np.zeros(size + 1, np.int64)
+    np.add.at(counts, lengths, lane[:, 1])
+    earlier = np.cumsum(lane[:, 1]) - lane[:, 1] - (np.cumsum(counts) - counts)[lengths]
+    plan = plan_sequences(counts)
+    shared = spark.sparkContext.broadcast((_places(plan, size), lane[:, 0], earlier))
 
     @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, bucket: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        places, before = shared.value
-        n = length.to_numpy(np.int64)
-        key = (n << 40) + before[n, bucket.to_numpy()] + rank.to_numpy(np.int64) - 1
+    def place(length: pd.Series, lane: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        places, lanes, earlier = shared.value
+        n = length.to_numpy(np.int64) << 40
+        key = n + earlier[np.searchsorted(lanes, n + lane.to_numpy(np.int64))] + rank.to_numpy(np.int64) - 1
         run = places[np.searchsorted(places[:, 0], key, side="right") - 1]
         return pd.DataFrame({"sequence_id": run[:, 1] + key - run[:, 0], "offset": run[:, 2]})
 
-    order = Window.partitionBy("length", "__bucket").orderBy("doc_id", "piece", *({"ids_crc32"} & {*pieces.columns}))
+    order = Window.partitionBy("length", "__lane").orderBy("doc_id", "piece", *({"ids_crc32"} & {*pieces.columns}))
     ranked = salted.withColumn("__rank", F.row_number().over(order))
-    placed = ranked.withColumn("__place", place(F.col("length"), F.col("__bucket"), F.col("__rank")))
-    return placed.select(
-        *[c for c in pieces.columns if c not in ("sequence_id", "offset")], "__place.sequence_id", "__place.offset"
+    placed = ranked.withColumn("__place", place(F.col("length"), F.col("__lane"), F.col("__rank")))
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    planned = F.lit(sum(times for times, _ in plan)).cast("long")
+    full = pieces.where(F.col("length") == size).select(
+        *columns, (planned + F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
+    return placed.select(*columns, "__place.sequence_id", "__place.offset").unionByName(full)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, with_ids: bool = False, **options) -> DataFrame:
