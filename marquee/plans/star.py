@@ -41,6 +41,12 @@ def _values(facts: DataFrame, column: str, name: str) -> DataFrame:
     return facts.select(value_key(F.col(column)).alias(f"{name}_key"), F.col(column).alias(name)).distinct()
 
 
+def _credits(role: str) -> Column:
+    """The distinct names of one row's column ``role``, each with the role."""
+    names = F.array_distinct(F.coalesce(name_tokens(F.col(role)), F.array().cast("array<string>")))
+    return F.transform(names, lambda name: F.struct(name.alias("person"), F.lit(role).alias("role")))
+
+
 def load_star_schema(clean: DataFrame, guide: DataFrame, warehouse_dir: str, prefix: str = "star_") -> dict[str, DataFrame]:
     """Write the eight tables into ``warehouse_dir`` as ``<prefix><table>``,
     replacing earlier ones, check every reference, and return the tables."""
@@ -57,10 +63,7 @@ def load_star_schema(clean: DataFrame, guide: DataFrame, warehouse_dir: str, pre
     genres = explode_weighted(
         listing.where(F.col("listed_in").isNotNull()), split_around_comma("listed_in"), "genre", keep=["listing_key"]
     )
-    # Names are made distinct inside their own row, which needs no shuffle.
-    roles = [(role, F.array_distinct(name_tokens(F.col(role)))) for role in ("director", "cast")]
-    pairs = [F.transform(F.coalesce(names, F.array().cast("array<string>")), lambda n, r=role: F.struct(n.alias("person"), F.lit(r).alias("role"))) for role, names in roles]
-    people = listing.select("listing_key", F.explode(F.concat(*pairs)).alias("p")).select("listing_key", "p.*")
+    people = listing.select("listing_key", F.explode(F.concat(_credits("director"), _credits("cast"))).alias("p")).select("listing_key", "p.*")
     for name, facts in (("country", countries), ("genre", genres), ("person", people)):
         save(f"listing_{name}", facts.withColumn(f"{name}_key", value_key(F.col(name))).drop(name))
         save(name, _values(facts, name, name))
