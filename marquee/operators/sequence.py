@@ -82,6 +82,29 @@ def sessionize(
     )
 
 
+def sessions_of(df: DataFrame, key: str, ts: str, gap_micros: int, chunk_micros: int = HOUR_MICROS) -> DataFrame:
+    """The sessions of ``sessionize`` themselves: ``key, session_start, session_end,
+    changes`` (the number of rows), one row each.
+
+    Rows become the sessions of their chunk first; only those are put in order
+    over the whole key, and they are as few as fit into a chunk with gaps between.
+    """
+
+    def joined(rows: DataFrame, within: list[str]) -> DataFrame:
+        so_far = Window.partitionBy(*within).orderBy("session_start", "session_end")
+        before = F.lag("session_end").over(so_far)
+        apart = before.isNull() | (F.unix_micros("session_start") - F.unix_micros(before) > F.lit(gap_micros))
+        first = rows.withColumn("_first", F.when(apart, F.col("session_start")))
+        running = F.max("_first").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return first.withColumn("session_start", running).groupBy(*within, "session_start").agg(
+            F.max("session_end").alias("session_end"), F.sum("changes").alias("changes")
+        )
+
+    rows = df.select(key, F.col(ts).alias("session_start"), F.col(ts).alias("session_end"), F.lit(1).cast("long").alias("changes"))
+    in_chunks = joined(rows.withColumn("_chunk", _chunk("session_start", chunk_micros)), [key, "_chunk"])
+    return joined(in_chunks.drop("_chunk"), [key])
+
+
 def latest_before(
     rows: DataFrame,
     versions: DataFrame,

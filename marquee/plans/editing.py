@@ -50,28 +50,25 @@ def interval_overlap_hourly(intervals: DataFrame, start: str, end: str) -> DataF
     overlap begins in the hour (``new_overlaps``).
 
     Starts and ends are counted per instant, and a running sum over minutes of
-    instants tells how many intervals are open, so no pair is ever formed.
+    instants tells how many intervals are open, so no pair is ever formed.  Each
+    hour has an instant of its own, as it begins, so the intervals are read once.
     """
-    hours = F.sequence(F.floor(F.unix_micros(start) / HOUR_MICROS), F.floor(F.unix_micros(end) / HOUR_MICROS))
-    open_hours = intervals.select(F.explode(hours).alias("hour")).groupBy("hour").agg(F.count(F.lit(1)).alias("open"))
+    hour = lambda c: F.floor(F.unix_micros(c) / HOUR_MICROS)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    events = (
-        intervals.select(F.unix_micros(start).alias("at"), one.alias("started"), zero.alias("ended"))
-        .unionAll(intervals.select(F.unix_micros(end), zero, one))
-        .unionAll(open_hours.select(F.col("hour") * HOUR_MICROS, zero, zero))  # what is open as the hour begins
-    )
-    instants = events.groupBy("at").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
+    instant = lambda at, started, ended: F.struct(at.alias("at"), started.alias("started"), ended.alias("ended"))
+    ends = F.array(instant(F.unix_micros(start), one, zero), instant(F.unix_micros(end), zero, one))
+    begun = F.transform(F.sequence(hour(start), hour(end)), lambda h: instant(h * HOUR_MICROS, zero, zero))
+    instants = intervals.select(F.inline(F.concat(ends, begun))).groupBy("at").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended"))
     summed = prefix_scan_by_key(
         instants.withColumn("all", F.lit(0)), "all", "at", {"s": "started", "e": "ended"}, block=MINUTE_MICROS, inclusive=False
     )
     before = F.col("s") - F.col("e")
     pairs = F.col("started") * before + F.expr("started * (started - 1) div 2")
-    sweep = summed.groupBy(F.floor(F.col("at") / HOUR_MICROS).alias("hour")).agg(
-        F.max(before + F.col("started")).alias("peak"), F.sum(pairs).alias("new_overlaps")
-    )
-    return open_hours.join(sweep, "hour").select(
-        F.timestamp_micros(F.col("hour") * HOUR_MICROS).alias("hour"), "open", "peak", "new_overlaps"
-    )
+    return summed.groupBy(F.floor(F.col("at") / HOUR_MICROS).alias("hour")).agg(
+        (F.min_by(before, "at") + F.sum("started")).alias("open"),
+        F.max(before + F.col("started")).alias("peak"),
+        F.sum(pairs).alias("new_overlaps"),
+    ).withColumn("hour", F.timestamp_micros(F.col("hour") * HOUR_MICROS))
 
 
 def edit_session_overlap(updates: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from marquee.functions.numbers import hours_between, seconds_between, utc_day, u
 from marquee.functions.text import blank_to_null
 from marquee.operators.changes import drop_redelivered, latest_per_key
 from marquee.operators.relational import top_k
-from marquee.operators.sequence import next_in_key, sessionize
+from marquee.operators.sequence import next_in_key, sessions_of
 from marquee.plans.genres import yearly_genre_prevalence
 from marquee.plans.populations import clean_catalog
 from marquee.sources.tables import CATALOG_COLUMNS, read_title_updates, read_titles
@@ -163,10 +163,7 @@ def title_edit_sessions(updates: DataFrame, gap_minutes: int = SESSION_GAP_MINUT
 def edit_sessions(changes: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Runs of changes of a title in which each follows the previous by at most
     ``gap_minutes``."""
-    s = sessionize(changes, "show_id", "changed_at", "change_id", gap_minutes * 60 * 1_000_000)
-    return s.groupBy("show_id", "session_start").agg(
-        F.max("changed_at").alias("session_end"), F.count(F.lit(1)).cast("long").alias("changes")
-    )
+    return sessions_of(changes, "show_id", "changed_at", gap_minutes * 60 * 1_000_000)
 
 
 def late_changes(updates: DataFrame, hours: int = LATE_AFTER_HOURS) -> DataFrame:

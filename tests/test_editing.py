@@ -85,3 +85,8 @@ def test_distinct_titles_are_close(spark, sf001):
     for r in got:
         exact = len(set().union(*(v for d, v in days.items() if r["from_day"] <= d <= r["to_day"])))
         assert abs(r["approx_titles"] - exact) <= 0.05 * exact
+
+
+def test_session_overlap_reads_the_feed_once_for_each_side_of_the_running_sum(spark, sf0001):
+    plan = edit_session_overlap(read_title_updates(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2

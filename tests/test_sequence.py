@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marquee.operators.sequence import next_in_key, prefix_max_by_key, prefix_scan_by_key, prefix_sum_by_key, sessionize
+from conftest import assert_same_bag
+
+from marquee.operators.sequence import next_in_key, prefix_max_by_key, prefix_scan_by_key, prefix_sum_by_key, sessionize, sessions_of
 
 GAP = 30 * 60 * 1_000_000
 
@@ -77,3 +79,12 @@ def test_prefix_scans(spark, block):
     assert got == exp
     both = prefix_scan_by_key(df, "f", "pos", sums={"s": "v"}, maxes={"mx": "m"}, block=block)
     assert {r.pos: (r.s, r.mx) for r in both.collect()} == exp
+
+
+@pytest.mark.parametrize("chunk", [7, 60, 10**9])
+def test_sessions_are_those_of_the_rows(spark, chunk):
+    rng = random.Random(5)
+    rows = [(k, rng.randrange(3000), i) for i, k in enumerate(rng.choices("abc", [1, 5, 30], k=400))]
+    df = spark.createDataFrame(rows, "k string, t long, id long").withColumn("ts", F.timestamp_micros("t"))
+    expected = sessionize(df, "k", "ts", "id", 9).groupBy("k", "session_start").agg(F.max("ts"), F.count("id"))
+    assert_same_bag(sessions_of(df, "k", "ts", 9, chunk_micros=chunk).collect(), expected.collect())
