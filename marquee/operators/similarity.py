@@ -66,6 +66,7 @@ def jaccard_self_join(sets: DataFrame, id_col: str, tokens_col: str, threshold:
         "id",
         "n",
         "p",
+        "tokens",
         F.xxhash64(
             F.col("p"),
             F.col("g"),
@@ -75,19 +76,16 @@ def jaccard_self_join(sets: DataFrame, id_col: str, tokens_col: str, threshold:
     a = sig.alias("a")
     b = sig.alias("b")
     big = F.greatest(F.col("a.n"), F.col("b.n"))
-    candidates = (
+    # Unrelated sets that share a signature are told apart where they meet, so
+    # that only similar pairs are passed on.
+    return (
         a.join(b, (F.col("a.p") == F.col("b.p")) & (F.col("a.sig") == F.col("b.sig")))
         .where(
             (F.col("a.id") < F.col("b.id"))
             & (F.least(F.col("a.n"), F.col("b.n")) >= F.lit(threshold) * big - F.lit(_EPS))
             & (F.col("a.p") == _partitions_for(big, threshold))
         )
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"), jaccard(F.col("a.tokens"), F.col("b.tokens")).alias("jaccard"))
+        .where(F.col("jaccard") >= F.lit(threshold) - F.lit(_EPS))
         .distinct()
     )
-    ta = s.select(F.col("id").alias("id_a"), F.col("tokens").alias("ta"))
-    tb = s.select(F.col("id").alias("id_b"), F.col("tokens").alias("tb"))
-    scored = candidates.join(ta, "id_a").join(tb, "id_b").select(
-        "id_a", "id_b", jaccard(F.col("ta"), F.col("tb")).alias("jaccard")
-    )
-    return scored.where(F.col("jaccard") >= F.lit(threshold) - F.lit(_EPS))

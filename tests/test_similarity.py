@@ -59,3 +59,10 @@ def test_near_duplicate_descriptions(spark, sf001):
     assert got.keys() == best.keys()
     assert all(got[k] == pytest.approx(best[k], abs=1e-12) for k in best)
     assert all(j >= 0.7 for j in got.values())
+
+
+def test_pairs_are_compared_where_they_meet(spark):
+    """Sets of few words share many signatures; pairs that aren't similar go no further."""
+    df = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x", "z"])], "id string, tokens array<string>")
+    plan = jaccard_self_join(df, "id", "tokens", 0.9)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
