@@ -13,6 +13,7 @@ white space.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import io
 import json
@@ -40,6 +41,8 @@ LONG = 512
 NO_MERGE = 1 << 40
 #: Texts are encoded together up to so many characters, to bound a task's memory.
 TOGETHER = 4_000_000
+#: Parts of at most so many bytes are merged together.
+SHORT = 64
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -77,6 +80,8 @@ class Vocabulary:
             self.of_byte[b] = ids[character]
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self._splitter = None
+        pairs = np.array([(a << 32 | b, k, self.made[k]) for (a, b), k in self.ranks.items()], np.int64).reshape(-1, 3)
+        self.sorted_pairs = pairs[np.argsort(pairs[:, 0])].T.copy()
 
     def words(self, text: str | None) -> list[str]:
         """The text in pieces that can be encoded one by one."""
@@ -102,6 +107,53 @@ class Vocabulary:
     def encode_part(self, part: str) -> list[int]:
         return [self.added[part]] if part in self.added else self.merge(part.encode("utf-8", "surrogatepass"))
 
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or ``NO_MERGE``."""
+        pairs, ranks, _ = self.sorted_pairs
+        if not len(pairs):
+            return np.full(len(left), NO_MERGE)
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
+        return np.where(pairs[at] == key, ranks[at], NO_MERGE)
+
+    def merge_many(self, parts: list[bytes]) -> list[list[int]]:
+        """What ``merge`` gives for each part.  All parts are merged side by side,
+        one pair of each at a time."""
+        out: list[list[int]] = [[] for _ in parts]
+        for k in (k for k, part in enumerate(parts) if len(part) > SHORT):
+            out[k] = self.merge(parts[k])
+        part = np.array([k for k, x in enumerate(parts) if 0 < len(x) <= SHORT], np.int64)
+        size = np.array([len(parts[k]) for k in part], np.int64)
+        ids = np.array(self.of_byte, np.int64)[np.frombuffer(b"".join([parts[k] for k in part]), np.uint8)]
+        made = np.array(self.made, np.int64)
+        ranks = np.full(len(ids), NO_MERGE)  # of each id with the next one of its part
+        ranks[:-1] = self._ranks_of(ids[:-1], ids[1:])
+        ranks[np.cumsum(size) - 1] = NO_MERGE
+        while len(part):
+            start = np.cumsum(size) - size
+            best = np.minimum.reduceat(ranks, start)
+            over = best == NO_MERGE
+            if over.any():
+                done, left = ids.tolist(), np.repeat(~over, size)
+                for k, a, n in zip(part[over].tolist(), start[over].tolist(), size[over].tolist()):
+                    out[k] = done[a : a + n]
+                part, size, best, ids, ranks = part[~over], size[~over], best[~over], ids[left], ranks[left]
+                continue
+            places = np.flatnonzero(ranks == np.repeat(best, size))
+            here = places[np.searchsorted(places, start)]  # the first of each part
+            ids[here] = made[best]
+            left = np.ones(len(ids), bool)
+            left[here + 1] = False
+            ends = here + 2 == start + size
+            ids, ranks, size = ids[left], ranks[left], size - 1
+            here, start = here - np.arange(len(here)), start - np.arange(len(start))
+            ranks[here[ends]] = NO_MERGE
+            a = here[~ends]
+            ranks[a] = self._ranks_of(ids[a], ids[a + 1])
+            b = here[here > start]
+            ranks[b - 1] = self._ranks_of(ids[b - 1], ids[b])
+        return out
+
     def encode_word(self, word: str) -> list[int]:
         """The token ids of one word, merged pair by pair."""
         return [k for part in self.parts(word) for k in self.encode_part(part)]
@@ -147,6 +199,12 @@ class Vocabulary:
         return b"".join([self.tokens[k] for k in ids]).decode("utf-8", "replace")
 
 
+@functools.lru_cache(maxsize=1)
+def worker_vocabulary(source: str) -> Vocabulary:
+    """The vocabulary that a worker's tasks share."""
+    return Vocabulary(source)
+
+
 def compile_lexicon(entries: list[tuple[bytes, list[int]]]) -> np.ndarray:
     """The automaton of distinct words with their ids as one array of integers:
     a header of five numbers, the edges (sorted by state and byte), their
@@ -278,8 +336,11 @@ def _encode_new(words: list[str], vocabulary: Vocabulary, lexicon: Lexicon) -> l
     often words that it does, as a name with a comma."""
     split = [vocabulary.parts(w) for w in words]
     parts = list(dict.fromkeys(part for parts in split for part in parts))
-    entry = lexicon.find([part.encode("utf-8", "surrogatepass") for part in parts])
-    known = {part: lexicon.ids_of(e) if e >= 0 else vocabulary.encode_part(part) for part, e in zip(parts, entry.tolist())}
+    spelt = [part.encode("utf-8", "surrogatepass") for part in parts]
+    entry = lexicon.find(spelt).tolist()
+    known = {part: lexicon.ids_of(e) if e >= 0 else [vocabulary.added[part]] for part, e in zip(parts, entry) if e >= 0 or part in vocabulary.added}
+    new = [k for k, part in enumerate(parts) if part not in known]
+    known |= zip([parts[k] for k in new], vocabulary.merge_many([spelt[k] for k in new]))
     return [known[parts[0]] if len(parts) == 1 else [k for part in parts for k in known[part]] for parts in split]
 
 
@@ -334,7 +395,7 @@ def encode_texts(
     name, source = _share(spark, compile_lexicon(entries)), spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary, lexicon = Vocabulary(source.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
+        vocabulary, lexicon = worker_vocabulary(source.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
         for group in _groups(batches):
             ids = encode_batch(group, vocabulary, lexicon)
             spelt = [vocabulary.decode(x.tolist()) if decoded else None for x in ids]

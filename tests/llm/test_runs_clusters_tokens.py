@@ -120,6 +120,14 @@ def test_ids_equal_the_published_tokenizer(tokenizer):
     assert [vocabulary.decode(x) for x in got] == [other.decode(x, skip_special_tokens=False) for x in expected]
 
 
+def test_parts_merged_side_by_side_equal_single_ones(tokenizer):
+    vocabulary, rng = Vocabulary(tokenizer), random.Random(4)
+    parts = ["".join(rng.choices(" theinga1é漢", k=rng.randrange(30))).encode() for _ in range(3000)]
+    parts += [b"", b"x" * 64, b"ab" * 400, b"a", b" harbour"]
+    assert vocabulary.merge_many(parts) == [vocabulary.merge(x) for x in parts]
+    assert vocabulary.merge_many([]) == [] and vocabulary.merge_many([b""]) == [[]]
+
+
 def test_lexicon_finds_its_words_only():
     words = {b"tap": [1], b"taps": [2, 3], b"top": [], b"tops": [4], b"": [5]}
     lexicon = Lexicon(compile_lexicon(list(words.items())))
