@@ -16,9 +16,11 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces of one length are ranked in lanes: so many, and one more for each
 #: ``LANE_ROWS`` pieces of that length.
 LANES, LANE_ROWS = 16, 20_000
+#: Texts are read so many at a time, and pieces handed on once they hold so many
+#: tokens, to bound a task's memory.
+TEXTS_TOGETHER, TOKENS_TOGETHER = 256, 1_000_000
 
 
 def load_encoder(ranks: bytes, specials: dict[str, int], pattern: str = PATTERN):
@@ -51,9 +56,14 @@ class TextEncoder:
 
     def __init__(self, ranks: bytes, specials: dict[str, int]):
         self.encoder = load_encoder(ranks, specials)
-        self.whole = load_encoder(ranks, {}, "(?s:.+)")
+        self.ranks = ranks
         self.specials = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
+    @cached_property
+    def whole(self):
+        """Encodes a word as it stands; few texts need it."""
+        return load_encoder(self.ranks, {}, "(?s:.+)")
+
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.encoder.encode_to_numpy(text, allowed_special="all")
@@ -92,19 +102,31 @@ def tokenize_pieces(
     with open(vocabulary, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(ranks.value, specials)
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def frame(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, rows, held = TextEncoder(ranks.value, specials), [], 0
         for batch in batches:
-            rows = []
-            for key, t in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.encode(t or ""), end_token).astype("<u4")
-                for k, (start, length) in enumerate(piece_bounds(len(ids), size)):
-                    data = ids[start : start + length].tobytes()
-                    rows.append((key, k, start, length, zlib.crc32(data), data if with_ids else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            for first in range(0, len(batch), TEXTS_TOGETHER):
+                some = batch.slice(first, TEXTS_TOGETHER)
+                for key, t in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
+                    ids = np.append(encoder.encode(t or ""), end_token).astype("<u4")
+                    for k, (start, length) in enumerate(piece_bounds(len(ids), size)):
+                        data = ids[start : start + length].tobytes()
+                        rows.append((key, k, start, length, zlib.crc32(data), data if with_ids else None))
+                    held += len(ids)
+                    if held >= TOKENS_TOGETHER:
+                        yield frame(rows)
+                        rows, held = [], 0
+        if rows:
+            yield frame(rows)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    pieces = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+    pieces = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         cut, "doc_id string, piece int, start long, length long, ids_crc32 long, ids binary"
     )
     pieces = pieces.withColumn("doc_id", F.col("doc_id").cast(kind))

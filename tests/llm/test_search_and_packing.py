@@ -97,6 +97,17 @@ def test_packed_documents_come_back_whole(spark, sf0001):
     assert packing.pack_documents(docs.limit(0), file).count() == 0
 
 
+def test_pieces_are_handed_on_in_small_portions(spark, monkeypatch):
+    texts = [(k, None if k == 3 else "one two three " * k) for k in range(20)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = lambda: sorted(map(tuple, packing.tokenize_pieces(docs, file, size=16, with_ids=True).collect()))
+    whole = pieces()
+    monkeypatch.setattr(packing, "TEXTS_TOGETHER", 3)
+    monkeypatch.setattr(packing, "TOKENS_TOGETHER", 10)
+    assert pieces() == whole and {row[0] for row in whole} == set(range(20))
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     rng = random.Random(2)
     for size, n in ((10, 40), (64, 500), (256, 5000), (50, 0), (30, 1)):
