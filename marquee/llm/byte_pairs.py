@@ -6,9 +6,9 @@ beginnings and their ends, and what a word passes on its way adds up to its
 number, which leads to its token ids.  The automaton is one flat file that every
 task maps into memory.  Words it doesn't hold are merged pair by pair.
 
-Words are pieces of text between which no token can reach: a white-space
-character and what follows it up to the next one, or the rest of a longer run of
-white space.
+Words are what the tokenizer merges by itself: letters, digits or other signs
+with the space before them, or white space.  Many texts are split at once, by
+the kinds of neighbouring characters.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ import io
 import json
 import re
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +35,16 @@ from marquee.sources.workspace import shared_dir
 
 #: The characters with the Unicode property White_Space.
 SPACES = "\t-\r \x85\xa0  -     　"
+#: Text between which no token can reach, whatever the vocabulary.
 WORD = re.compile(f"[{SPACES}]?[^{SPACES}]+|[{SPACES}]+(?=[{SPACES}][^{SPACES}])|[{SPACES}]+")
-#: How byte-level vocabularies split ASCII text before merging.
-ASCII_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-#: Longer parts are merged with a queue, which takes n log n steps.
+#: Kinds of characters; 0 stands for one not met before.
+LETTER, DIGIT, SIGN, SPACE = 1, 2, 3, 4
+#: Longer words are merged with a queue, which takes n log n steps.
 LONG = 512
 NO_MERGE = 1 << 40
 #: Texts are encoded together up to so many characters, to bound a task's memory.
 TOGETHER = 4_000_000
-#: Parts of at most so many bytes are merged together.
+#: Words of at most so many bytes are merged together.
 SHORT = 64
 
 
@@ -79,33 +82,72 @@ class Vocabulary:
         for character, b in alphabet.items():
             self.of_byte[b] = ids[character]
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
-        self._splitter = None
+        self._splitter = self._spelt = None
+        self._kinds = np.zeros(0x110000, np.uint8)
         pairs = np.array([(a << 32 | b, k, self.made[k]) for (a, b), k in self.ranks.items()], np.int64).reshape(-1, 3)
         self.sorted_pairs = pairs[np.argsort(pairs[:, 0])].T.copy()
 
-    def words(self, text: str | None) -> list[str]:
-        """The text in pieces that can be encoded one by one."""
-        if not text:
-            return []
+    def _kinds_of(self, characters: np.ndarray) -> np.ndarray:
+        """The kind of each character.  The tokenizer is asked once for each
+        different one, as it knows which letters and digits it was made with."""
+        kinds = self._kinds[characters]
+        if not kinds.all():
+            if self._splitter is None:
+                from tokenizers import Tokenizer
+
+                self._splitter = Tokenizer.from_str(self.source).pre_tokenizer
+            joins = lambda before, c: len(self._splitter.pre_tokenize_str(before + c)) == 1
+            for k in np.unique(characters[kinds == 0]).tolist():
+                c = chr(k)
+                self._kinds[k] = LETTER if joins("a", c) else DIGIT if joins("1", c) else SIGN if joins("!", c) else SPACE
+            kinds = self._kinds[characters]
+        return kinds
+
+    def split(self, texts: list[str | None]) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The words of all texts in a row, and where those of each text begin
+        and end."""
+        text = "".join([t or "" for t in texts])
+        ends = np.cumsum([0, *(len(t or "") for t in texts)])
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds = self._kinds_of(characters)
+        inside = np.ones(len(text) + 3, bool)  # whether a word may go on here from the character before
+        inside[ends] = inside[len(text) :] = False
+        added = []
         if self.split_added and any(token in text for token in self.added):
-            return [w for part in self.split_added.split(text) for w in ([part] if part in self.added else WORD.findall(part))]
-        return WORD.findall(text)
-
-    def parts(self, word: str) -> list[str]:
-        """What the tokenizer merges by itself: letters, digits, other signs or
-        white space."""
-        if word in self.added:
-            return [word]
-        if word.isascii():
-            return ASCII_PARTS.findall(word)
-        if self._splitter is None:  # it knows which letters and digits the vocabulary was made with
-            from tokenizers import Tokenizer
-
-            self._splitter = Tokenizer.from_str(self.source).pre_tokenizer
-        return [word[a:b] for _, (a, b) in self._splitter.pre_tokenize_str(word)]
-
-    def encode_part(self, part: str) -> list[int]:
-        return [self.added[part]] if part in self.added else self.merge(part.encode("utf-8", "surrogatepass"))
+            bounds = zip(ends.tolist(), ends[1:].tolist())
+            added = [found.span() for a, b in bounds for found in self.split_added.finditer(text, a, b)]
+            inside[[k for span in added for k in span]] = False
+        first = ~inside
+        first[1 : len(text)] |= kinds[1:] != kinds[:-1]
+        # The last white space before other characters stands alone; a space joins them.
+        space = kinds == SPACE
+        after = np.flatnonzero(space[:-1] & ~space[1:] & inside[1 : len(text)]) + 1
+        first[after - 1] = True
+        first[after[characters[after - 1] == ord(" ")]] = False
+        # An apostrophe and one of these endings are a word, whatever letters follow.
+        quote = np.flatnonzero(characters == ord("'"))
+        quote = quote[first[quote] & inside[quote + 1]]
+        for ending in ("s", "t", "re", "ve", "m", "ll", "d"):
+            at = quote
+            for k, c in enumerate(ending, 1):
+                at = at[inside[at + k]]
+                at = at[characters[at + k] == ord(c)]
+            first[at + 1] = False
+            first[at + 1 + len(ending)] = True
+        for a, b in added:
+            first[a + 1 : b] = False
+        starts = np.flatnonzero(first[: len(text) + 1])
+        data, places = text.encode(), starts
+        if len(data) > len(text):
+            sizes = 1 + (characters > 0x7F).view(np.uint8) + (characters > 0x7FF) + (characters > 0xFFFF)
+            places = np.append(0, np.cumsum(sizes, dtype=np.int32))[starts]
+        buffers = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data)]
+        return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers), np.searchsorted(starts, ends)
+
+    def encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """The token ids of each word, merged pair by pair."""
+        added = {token.encode(): [k] for token, k in self.added.items()}
+        return [added.get(w, ids) for w, ids in zip(words, self.merge_many(words))]
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or ``NO_MERGE``."""
@@ -155,8 +197,8 @@ class Vocabulary:
         return out
 
     def encode_word(self, word: str) -> list[int]:
-        """The token ids of one word, merged pair by pair."""
-        return [k for part in self.parts(word) for k in self.encode_part(part)]
+        """The token ids of a text, merged pair by pair."""
+        return [k for ids in self.encode_words(self.split([word])[0].to_pylist()) for k in ids]
 
     def merge(self, part: bytes) -> list[int]:
         """Merge the pair of the lowest rank, of equal ones the first, until no
@@ -198,6 +240,16 @@ class Vocabulary:
         """The text of token ids; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join([self.tokens[k] for k in ids]).decode("utf-8", "replace")
 
+    def decode_many(self, texts: list[np.ndarray]) -> list[str]:
+        """What ``decode`` gives for each text."""
+        if self._spelt is None:
+            self._spelt = pa.array(self.tokens, pa.binary())
+        bounds = np.cumsum([0, *map(len, texts)])
+        spelt = self._spelt.take(pa.array(np.concatenate([np.zeros(0, np.int32), *texts])))
+        _, places, data = spelt.buffers()
+        ends = np.frombuffer(places, np.int32)[bounds].tolist()
+        return [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
+
 
 @functools.lru_cache(maxsize=1)
 def worker_vocabulary(source: str) -> Vocabulary:
@@ -284,7 +336,7 @@ class Lexicon:
         return np.where((number >= 0) & (self.final[state] == 1), number, -1)
 
 
-def _groups(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+def _groups(batches: Iterator[Iterable[str | None]]) -> Iterator[list[str | None]]:
     """The texts of each batch in order, some at a time; a longer one stands
     alone."""
     for texts in batches:
@@ -305,15 +357,16 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, text: str = "text",
     stand most often in all texts.  Texts counted together don't report words that
     they hold once."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _groups(batch.iloc[:, 0] for batch in batches):
-            counts: Counter[str] = Counter()
-            for t in group:
-                counts.update(vocabulary.words(t))
-            found = [(w, n) for w, n in counts.items() if n > 1 and len(w) <= longest]
-            yield pd.DataFrame(found, columns=["word", "n"])
+    source = docs.sparkSession.sparkContext.broadcast(vocabulary.source)
 
-    counts = docs.select(text).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = worker_vocabulary(source.value)
+        for group in _groups(batch.column(0).to_pylist() for batch in batches):
+            word, n = vocabulary.split(group)[0].value_counts().flatten()
+            found = pa.RecordBatch.from_arrays([word.cast(pa.string()), n], ["word", "n"])
+            yield found.filter(pc.and_(pc.greater(n, 1), pc.less_equal(pc.utf8_length(found["word"]), longest)))
+
+    counts = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), "word").limit(size).select("word")
 
 
@@ -331,45 +384,23 @@ def _share(spark: SparkSession, data: np.ndarray) -> str:
     return name
 
 
-def _encode_new(words: list[str], vocabulary: Vocabulary, lexicon: Lexicon) -> list[list[int]]:
-    """The token ids of words that the lexicon doesn't hold.  Their parts are
-    often words that it does, as a name with a comma."""
-    split = [vocabulary.parts(w) for w in words]
-    parts = list(dict.fromkeys(part for parts in split for part in parts))
-    spelt = [part.encode("utf-8", "surrogatepass") for part in parts]
-    entry = lexicon.find(spelt).tolist()
-    known = {part: lexicon.ids_of(e) if e >= 0 else [vocabulary.added[part]] for part, e in zip(parts, entry) if e >= 0 or part in vocabulary.added}
-    new = [k for k, part in enumerate(parts) if part not in known]
-    known |= zip([parts[k] for k in new], vocabulary.merge_many([spelt[k] for k in new]))
-    return [known[parts[0]] if len(parts) == 1 else [k for part in parts for k in known[part]] for parts in split]
-
-
-def encode_batch(texts, vocabulary: Vocabulary, lexicon: Lexicon) -> list[np.ndarray]:
+def encode_batch(texts: list[str | None], vocabulary: Vocabulary, lexicon: Lexicon) -> list[np.ndarray]:
     """The token ids of each text."""
-    numbers: dict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    coded = []
-    for t in texts:
-        words = vocabulary.words(t)
-        coded.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    words = list(numbers)
-    entry = lexicon.find([w.encode("utf-8", "surrogatepass") for w in words])
-    merged = _encode_new([words[k] for k in np.flatnonzero(entry < 0)], vocabulary, lexicon)
+    words, bounds = vocabulary.split(texts)
+    coded = words.dictionary_encode()
+    codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    entry = lexicon.find(words)
+    new = np.flatnonzero(entry < 0)
+    merged = vocabulary.encode_words([words[k] for k in new])
     # Ids of known and merged words in one array, and where each word's begin and end.
-    sizes = np.fromiter(map(len, merged), np.int64, len(merged))
-    ids = np.concatenate([lexicon.ids, np.fromiter((k for m in merged for k in m), np.int64, int(sizes.sum()))])
-    start, end = lexicon.bounds[entry], lexicon.bounds[entry + 1]
-    end = np.where(entry < 0, 0, end)
-    end[entry < 0] = len(lexicon.ids) + np.cumsum(sizes)
-    start = np.where(entry < 0, 0, start)
-    start[entry < 0] = end[entry < 0] - sizes
-    length = end - start
-    out = []
-    for codes in coded:
-        n = length[codes]
-        places = np.repeat(start[codes] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-        out.append(ids[places].astype(np.int32))
-    return out
+    ids = np.concatenate([lexicon.ids, np.fromiter(chain.from_iterable(merged), np.int64)]).astype(np.int32)
+    start, length = lexicon.bounds[entry], lexicon.bounds[entry + 1] - lexicon.bounds[entry]
+    length[new] = np.fromiter(map(len, merged), np.int64, len(merged))
+    start[new] = len(lexicon.ids) + np.cumsum(length[new]) - length[new]
+    n = length[codes]
+    ends = np.append(0, np.cumsum(n))
+    places = np.repeat(start[codes] - ends[:-1], n) + np.arange(ends[-1])
+    return np.split(ids[places], ends[bounds[1:-1]])
 
 
 def encode_texts(
@@ -390,15 +421,15 @@ def encode_texts(
     """
     spark = docs.sparkSession
     vocabulary = Vocabulary(tokenizer)
-    known = frequent_words(docs, vocabulary, text, lexicon_size).toLocalIterator()
-    entries = [(w.encode("utf-8", "surrogatepass"), vocabulary.encode_word(w)) for (w,) in known]
+    known = [w.encode() for (w,) in frequent_words(docs, vocabulary, text, lexicon_size).toLocalIterator()]
+    entries = [*zip(known, vocabulary.encode_words(known))]
     name, source = _share(spark, compile_lexicon(entries)), spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, lexicon = worker_vocabulary(source.value), Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
         for group in _groups(batches):
             ids = encode_batch(group, vocabulary, lexicon)
-            spelt = [vocabulary.decode(x.tolist()) if decoded else None for x in ids]
+            spelt = vocabulary.decode_many(ids) if decoded else None
             yield pd.DataFrame({"ids": ids, "text": spelt}, dtype="object")
 
     tokens = F.pandas_udf(encode, "ids array<int>, text string").asNondeterministic()

@@ -2,8 +2,10 @@
 All texts are made up for these tests."""
 
 import hashlib
+import itertools
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -128,6 +130,37 @@ def test_parts_merged_side_by_side_equal_single_ones(tokenizer):
     assert vocabulary.merge_many([]) == [] and vocabulary.merge_many([b""]) == [[]]
 
 
+def test_tokenizer_is_asked_about_characters_not_words(tokenizer, monkeypatch):
+    real, asked = published(tokenizer), []
+
+    def ask(text):
+        asked.append(text)
+        return real.pre_tokenizer.pre_tokenize_str(text)
+
+    counted = SimpleNamespace(pre_tokenizer=SimpleNamespace(pre_tokenize_str=ask))
+    monkeypatch.setattr("tokenizers.Tokenizer", SimpleNamespace(from_str=lambda source: counted))
+    words = [" " + "".join(w) for w in itertools.product("éèaß", repeat=5)]
+    got = encode_batch(words, Vocabulary(tokenizer), Lexicon(compile_lexicon([])))
+    assert [x.tolist() for x in got] == [real.encode(w, add_special_tokens=False).ids for w in words]
+    assert len(asked) <= 3 * len(" éèaß")
+
+
+def test_words_are_those_of_the_published_tokenizer(tokenizer):
+    texts = ["It's 'so' we'll'd  \n go,", None, "", "s \u3000\u3000x<|endoft", "ext|>'", "re <|endoftext|>'s"]
+    words, bounds = Vocabulary(tokenizer).split(texts)
+    got = [[w.decode() for w in words[a:b].to_pylist()] for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+    split = lambda t: [t[a:b] for _, (a, b) in published(tokenizer).pre_tokenizer.pre_tokenize_str(t)]
+    assert got == [*(split(t or "") for t in texts[:5]), ["re", " ", "<|endoftext|>", "'s"]]
+
+
+def test_texts_decoded_together_equal_single_ones(tokenizer):
+    vocabulary = Vocabulary(tokenizer)
+    texts = [np.array(x, np.int32) for x in ([], vocabulary.encode_word("Tide é"), vocabulary.encode_word("é")[:1], [50256])]
+    cut = [np.array([vocabulary.of_byte[0xC3]], np.int32), *texts]  # half a character
+    assert vocabulary.decode_many(cut) == [vocabulary.decode(x) for x in cut]
+    assert vocabulary.decode_many(texts[:1]) == [""] and vocabulary.decode_many([]) == []
+
+
 def test_lexicon_finds_its_words_only():
     words = {b"tap": [1], b"taps": [2, 3], b"top": [], b"tops": [4], b"": [5]}
     lexicon = Lexicon(compile_lexicon(list(words.items())))
