@@ -3,6 +3,9 @@ tests."""
 
 import os
 
+import pandas as pd
+import pytest
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,3 +35,20 @@ def test_a_copy_with_a_benchmark_passage_does_not_take_the_text_along(spark, sf0
 def test_missing_and_empty_texts(spark, sf0001):
     assert kept(spark, [None, "", None, "A lone text about harbours"], sf0001) == {3: "A lone text about harbours"}
     assert kept(spark, [], sf0001) == {}
+
+
+@pytest.mark.parametrize("stage", [f for _, f in corpus_pipeline.STAGES])
+def test_python_gets_long_texts_in_small_batches(spark, sf0001, stage):
+    own = spark.newSession()
+    docs = own.createDataFrame([(k, "tide " * 200_000, "en", "made up", 1_000_000) for k in range(12)], COLUMNS).coalesce(1)
+    stage(own, docs, sf0001)
+    sizes = docs.mapInPandas(lambda batches: (pd.DataFrame({"n": [b["text"].str.len().sum()]}) for b in batches), "n long")
+    found = [r["n"] for r in sizes.collect()]
+    assert sum(found) == 12_000_000 and max(found) <= corpus_pipeline.BATCH_BYTES + 1_000_000
+
+
+def test_a_session_keeps_its_own_batch_limit(spark, sf0001):
+    own = spark.newSession()
+    own.conf.set(corpus_pipeline.BATCH_LIMIT, "1m")
+    corpus_pipeline.drop_benchmark_documents(own, own.createDataFrame([], COLUMNS), sf0001)
+    assert own.conf.get(corpus_pipeline.BATCH_LIMIT) == "1m"
